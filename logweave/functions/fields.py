@@ -7,9 +7,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A base-10 integer after trimming spaces, and a plain decimal number.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# A base-10 integer after trimming spaces, and a plain decimal number. The
+# patterns end in \z, which, unlike $, does not match before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def split_fields(line: Column | str, sep: str) -> Column:
