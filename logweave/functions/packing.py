@@ -23,3 +23,18 @@ def unpack_field(packed: Column, key: str, sep: str = "|") -> Column:
     first = F.get(F.filter(pieces, lambda p: F.substring_index(p, "=", 1) == F.lit(key)), 0)
     value = F.when(first.contains("="), F.substr(first, F.lit(len(key) + 2)))
     return F.nullif(value, F.lit(""))
+
+
+def repack_fields(packed: Column, updates: dict[str, Column], sep: str = "|") -> Column:
+    """Replace the values of keys already present in a packed record; order is kept, no key is added."""
+    pieces = F.split(packed, "[" + sep + "]" if len(sep) == 1 else sep, -1)
+
+    def replace(piece: Column) -> Column:
+        key = F.substring_index(piece, "=", 1)
+        out = piece
+        for name, value in updates.items():
+            out = F.when(piece.contains("=") & (key == F.lit(name)),
+                         F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit("")))).otherwise(out)
+        return out
+
+    return F.array_join(F.transform(pieces, replace), sep)

@@ -18,6 +18,7 @@ from logweave.operators.joins import lookup_fill
 from logweave.session import shared_folder
 from logweave.sources.sinks import (sink_json, sink_parquet, sink_parquet_partitioned, sink_text)
 from logweave.sources.tables import read_table, scan_text
+from logweave.sources.jdbc import sink_jdbc
 
 MIN_FIELDS = 20
 
@@ -248,3 +249,11 @@ APP_FUNNEL_REPORT_SQL = TYPED_BIDS_SQL + _APP_DICT_SQL + """
 SELECT app_name, """ + _FUNNEL_SQL + """ FROM named
 WHERE appid IS NOT NULL OR appname IS NOT NULL GROUP BY app_name
 """
+
+
+def province_counts_jdbc(spark: SparkSession, data_dir: str, url: str, table: str, mode: str = "errorifexists",
+                         properties: dict | None = None) -> DataFrame:
+    """Province counts stored in a database table; returns the report rows written."""
+    report = province_counts(typed_bids(spark, data_dir))
+    sink_jdbc(report, url, table, mode, properties)
+    return report

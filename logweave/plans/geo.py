@@ -17,6 +17,7 @@ from logweave.functions.fields import field, split_fields
 from logweave.functions.network import ip_to_number
 from logweave.operators.ranges import join_range, lookup_range, validate_ranges
 from logweave.sources.tables import read_table
+from logweave.sources.jdbc import sink_jdbc_append
 
 UNKNOWN = "unknown"
 # Range rules are collected to build the SQL lookup function only below this size.
@@ -146,3 +147,11 @@ SELECT COALESCE(r.province, 'unknown') AS province, COUNT(*) AS hits
 FROM access_ips a LEFT JOIN ip_ranges r ON a.ip_num BETWEEN r.start_num AND r.end_num
 GROUP BY 1 ORDER BY hits DESC, province ASC
 """
+
+
+def hits_by_province_jdbc(spark: SparkSession, data_dir: str, url: str, table: str, batch_size: int = 1000,
+                          properties: dict | None = None) -> DataFrame:
+    """Per-province hits appended into the (province, counts) columns of an existing table."""
+    report = hits_by_province(spark, data_dir).select("province", F.col("hits").cast("int").alias("counts"))
+    sink_jdbc_append(report, url, table, ["province", "counts"], batch_size, properties)
+    return report

@@ -13,6 +13,7 @@ from logweave.operators.aggregates import geometric_mean
 from logweave.operators.joins import bounded_broadcast
 from logweave.operators.ranking import with_positions
 from logweave.sources.tables import read_table
+from logweave.sources.jdbc import scan_jdbc_range
 
 PEOPLE_COLUMNS = ["id", "name", "age", "fv", "nation"]
 # A number as text: optional sign, digits with an optional fraction, optional exponent.
@@ -118,3 +119,9 @@ SELECT nation, COUNT(fv) AS n,
        ELSE exp(avg(ln(fv)) FILTER (WHERE fv > 0)) END AS geo_mean
 FROM people GROUP BY nation
 """
+
+
+def people_range_read_jdbc(spark: SparkSession, url: str, table: str, lo: int, hi: int, partitions: int,
+                           properties: dict | None = None) -> DataFrame:
+    """People rows with ids in [lo, hi] read from a database table in parallel slices."""
+    return scan_jdbc_range(spark, url, table, "id", lo, hi, partitions, properties).select(*PEOPLE_COLUMNS)
