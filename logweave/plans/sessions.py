@@ -19,7 +19,7 @@ from logweave.functions.packing import pack_fields, unpack_field
 from logweave.functions.times import TIME_FORMAT, parse_action_time, time_keys
 from logweave.operators.aggregates import histogram, share
 from logweave.operators.filters import as_list, filter_sessions
-from logweave.session import pin_utc
+from logweave.session import pin_utc, shared_folder
 from logweave.sources.sinks import sink_table
 from logweave.sources.tables import read_table, scan_table
 
@@ -197,7 +197,7 @@ SHOP_TABLES = {"user_visit_action": "visit_actions", "user_info": "app_users", "
 def load_shop_tables(spark: SparkSession, data_dir: str, names: Mapping[str, str] = SHOP_TABLES) -> DataFrame:
     """Drop and recreate the catalog tables the session jobs read; rows are copied unchanged."""
     for table, source in names.items():
-        sink_table(read_table(spark, data_dir, source), table)
+        sink_table(read_table(spark, data_dir, source), table, shared_folder(spark, f"catalog-{table}"))
     counts = [spark.table(t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in names]
     out = counts[0]

@@ -44,7 +44,16 @@ def word_count_sorted_text(spark: SparkSession, data_dir: str, dst: str | None =
     dst = dst or shared_folder(spark, "word_counts_text")
     ordered = word_counts(documents(spark, data_dir)).orderBy(F.desc("cnt"), F.asc("word"))
     sink_text(ordered, dst, ",", wrap=("(", ")"))
-    return ordered
+    return read_word_count_text(spark, dst)
+
+
+def read_word_count_text(spark: SparkSession, path: str) -> DataFrame:
+    """Counts read back from '(word,count)' lines (the last comma separates), in sorted order."""
+    pattern = r"(?s)^\((.*),([0-9]+)\)\z"
+    lines = spark.read.text(path)
+    return (lines.select(F.regexp_extract("value", pattern, 1).alias("word"),
+                         F.regexp_extract("value", pattern, 2).cast("bigint").alias("cnt"))
+            .orderBy(F.desc("cnt"), F.asc("word")))
 
 
 # The count as SQL text over a view named ``documents``.

@@ -53,10 +53,18 @@ def sink_text(df: DataFrame, path: str, sep: str = ",", wrap: tuple[str, str] |
     out.write.mode("overwrite").text(path)
 
 
-def sink_table(df: DataFrame, name: str) -> None:
-    """Drop and recreate a catalog table with exactly these rows."""
+def sink_table(df: DataFrame, name: str, location: str | None = None) -> None:
+    """Drop and recreate a catalog table with exactly these rows.
+
+    With ``location`` the table's files live there (an external table). A fresh
+    location per load avoids clashing with files a catalog without a persistent
+    metastore has forgotten about.
+    """
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").saveAsTable(name)
+    writer = df.write.mode("overwrite")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
 
 
 def sink_per_group(df: DataFrame, path: str, group: str, order: Sequence[Column]) -> None:
