@@ -34,11 +34,14 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
     The rows are range-partitioned and sorted inside partitions; a row's place is
     the count of rows in earlier partitions plus its index inside its own. Only
     one count per partition is gathered, so no task ever holds the whole table.
-    ``order`` must be a total order (end it with a unique key) for stable results.
+    The sorted rows are checkpointed once (to the session's checkpoint folder) so
+    the counts and the rows see the very same partitions, whatever adaptive
+    execution decides. ``order`` must be a total order (end it with a unique key).
     """
     sorted_df = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_local", F.monotonically_increasing_id()))
+                 .withColumn("_local", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
     starts = sorted_df.groupBy("_pid").agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     offsets = starts.select("_pid", "_first", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
