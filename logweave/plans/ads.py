@@ -257,3 +257,23 @@ def province_counts_jdbc(spark: SparkSession, data_dir: str, url: str, table: st
     report = province_counts(typed_bids(spark, data_dir))
     sink_jdbc(report, url, table, mode, properties)
     return report
+
+
+def app_funnel_vector_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app funnel under the alternative measure rules (a win is a billed bid without an order)."""
+    return app_funnel(typed_bids(spark, data_dir), read_table(spark, data_dir, "app_catalog"), "vector")
+
+
+APP_FUNNEL_VECTOR_RULES_SQL = TYPED_BIDS_SQL + _APP_DICT_SQL + """
+SELECT app_name,
+  COUNT(*) FILTER (WHERE requestmode = 1 AND processnode IN (1, 2, 3)) AS raw_requests,
+  COUNT(*) FILTER (WHERE requestmode = 1 AND processnode IN (2, 3)) AS valid_requests,
+  COUNT(*) FILTER (WHERE requestmode = 1 AND processnode = 3) AS ad_requests,
+  COUNT(*) FILTER (WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0) AS bids,
+  COUNT(*) FILTER (WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid = 0) AS wins,
+  CAST(SUM(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid = 0 THEN CAST(winprice AS DECIMAL(24,6)) ELSE 0 END) / 1000 AS DOUBLE) AS ad_spend,
+  CAST(SUM(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid = 0 THEN CAST(adpayment AS DECIMAL(24,6)) ELSE 0 END) / 1000 AS DOUBLE) AS ad_cost,
+  COUNT(*) FILTER (WHERE requestmode = 2 AND iseffective = 1) AS impressions,
+  COUNT(*) FILTER (WHERE requestmode = 3 AND iseffective = 1) AS clicks
+FROM named WHERE appid IS NOT NULL OR appname IS NOT NULL GROUP BY app_name
+"""

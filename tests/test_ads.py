@@ -13,6 +13,7 @@ QUERIES = [
     (ads.area_funnel_vector_rules, ads.AREA_FUNNEL_VECTOR_RULES_SQL),
     (ads.bid_app_name_fill, ads.BID_APP_NAME_FILL_SQL),
     (ads.app_funnel_report, ads.APP_FUNNEL_REPORT_SQL),
+    (ads.app_funnel_vector_rules, ads.APP_FUNNEL_VECTOR_RULES_SQL),
     (ads.province_counts_json, ads.PROVINCE_COUNTS_SQL),
     (ads.province_counts_raw_text, ads.PROVINCE_COUNTS_RAW_TEXT_SQL),
     (ads.bid_log_to_parquet, ads.BID_LOG_ROWS_SQL),
