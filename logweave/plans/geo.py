@@ -21,7 +21,7 @@ from logweave.sources.jdbc import sink_jdbc_append
 
 UNKNOWN = "unknown"
 # Range rules are collected to build the SQL lookup function only below this size.
-MAX_FUNCTION_RULES = 5_000_000
+MAX_FUNCTION_RULES = 1_000_000
 
 
 def encode_ips(lines: DataFrame, line_col: str = "line", sep: str = "|", position: int = 1) -> DataFrame:

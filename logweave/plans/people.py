@@ -71,20 +71,33 @@ def geo_mean_udf(x: pd.Series) -> float:
     return float(np.exp(np.log(values).mean()))
 
 
-# A pandas aggregate cannot share a GROUP BY with built-in aggregates, so the
-# count is its own aggregate, joined back on the (NULL-safe) group key.
+# The grouped SQL over ``people`` with the registered ``geo_mean``. A pandas
+# aggregate sees a group whole in one task, so each nation is first split into
+# salted pieces by id; the pieces' means combine exactly, as
+# exp(sum(n_i * ln g_i) / sum(n_i)), with a negative piece (NULL mean over values)
+# making the whole NULL and a zero piece making it 0. A pandas aggregate also
+# cannot share a GROUP BY with built-in aggregates, so counts are their own step.
 GEOMETRIC_MEAN_SPARK_SQL = """
-SELECT c.nation, c.n, g.geo_mean
-FROM (SELECT nation, COUNT(fv) AS n FROM people GROUP BY nation) c
-JOIN (SELECT nation, geo_mean(fv) AS geo_mean FROM people GROUP BY nation) g ON c.nation <=> g.nation
+WITH pieces AS (
+  SELECT c.nation, c.n, g.gm
+  FROM (SELECT nation, pmod(hash(id), 32) AS piece, COUNT(fv) AS n FROM people GROUP BY nation, pmod(hash(id), 32)) c
+  JOIN (SELECT nation, pmod(hash(id), 32) AS piece, geo_mean(fv) AS gm FROM people GROUP BY nation, pmod(hash(id), 32)) g
+    ON c.nation <=> g.nation AND c.piece = g.piece)
+SELECT nation, SUM(n) AS n,
+  CASE WHEN COUNT_IF(n > 0 AND gm IS NULL) > 0 THEN NULL
+       WHEN COUNT_IF(n > 0 AND gm = 0) > 0 THEN 0.0
+       WHEN SUM(n) = 0 THEN NULL
+       ELSE exp(SUM(CASE WHEN n > 0 THEN n * ln(gm) ELSE 0 END) / SUM(n)) END AS geo_mean
+FROM pieces GROUP BY nation
 """
 
 
 def register_geo_mean(spark: SparkSession, name: str = "geo_mean") -> None:
     """Make ``geo_mean(x)`` callable as an aggregate in SQL text.
 
-    A grouped pandas aggregate sees each group whole in one task; for very large
-    groups the DataFrame form ``geometric_mean`` aggregates partially instead.
+    A grouped pandas aggregate sees each group whole in one task, so SQL over
+    large groups should salt them as ``GEOMETRIC_MEAN_SPARK_SQL`` does; the
+    DataFrame form ``geometric_mean`` aggregates partially without that.
     """
     spark.udf.register(name, geo_mean_udf)
 

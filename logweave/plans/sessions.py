@@ -19,6 +19,7 @@ from logweave.functions.packing import pack_fields, unpack_field
 from logweave.functions.times import TIME_FORMAT, parse_action_time, time_keys
 from logweave.operators.aggregates import histogram, share
 from logweave.operators.filters import as_list, filter_sessions
+from logweave.operators.ranking import with_positions
 from logweave.session import pin_utc, shared_folder
 from logweave.sources.sinks import sink_table
 from logweave.sources.tables import read_table, scan_table
@@ -225,13 +226,21 @@ def session_report(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED
 
 
 def page_flow_conversion_of(acts: DataFrame, flow: str = "1,2,3,4,5,6,7") -> DataFrame:
-    """Single-jump conversion along ``flow``: jumps a->b over views of a, per consecutive pair."""
+    """Single-jump conversion along ``flow``: jumps a->b over views of a, per consecutive pair.
+
+    Neighbouring actions are found without a per-session window, so a session of
+    any size never lands in one task: rows get global positions in (session, time,
+    page) order from a range sort, and each row meets the row at the next position
+    through an equi-join on evenly spread position numbers.
+    """
     pages = [int(p) for p in as_list(flow)]
     pairs = list(zip(pages, pages[1:]))
-    timed = with_action_ts(acts).where(F.col("action_ts").isNotNull())
-    order = Window.partitionBy("session_id").orderBy("action_ts", "page_id")
-    jumps = (timed.select("page_id", F.lead("page_id").over(order).alias("next_page"))
-             .where(F.col("next_page").isNotNull())
+    timed = with_action_ts(acts).where(F.col("action_ts").isNotNull()).select("session_id", "action_ts", "page_id")
+    placed = with_positions(timed, [F.asc("session_id"), F.asc("action_ts"), F.asc("page_id")])
+    this = placed.select("pos", "session_id", "page_id")
+    following = placed.select((F.col("pos") - 1).alias("pos"), F.col("session_id").alias("_next_session"),
+                              F.col("page_id").alias("next_page"))
+    jumps = (this.join(following, "pos").where(F.col("session_id") == F.col("_next_session"))
              .where(F.concat_ws("_", "page_id", "next_page").isin([f"{a}_{b}" for a, b in pairs]))
              .groupBy("page_id", "next_page").agg(F.count(F.lit(1)).alias("jumps")))
     views = (timed.where(F.col("page_id").isin(sorted({a for a, _ in pairs})))

@@ -102,7 +102,7 @@ def test_geometric_mean_edges(spark):
     rows = [("big", float(i)) for i in range(1, 172)] + [("a", 2.0), ("a", 8.0), ("a", None),
                                                           ("z", 0.0), ("z", 5.0), ("n", -1.0), ("n", 5.0),
                                                           ("e", None)]
-    df = spark.createDataFrame(rows, "nation string, fv double")
+    df = spark.createDataFrame([(i, n, v) for i, (n, v) in enumerate(rows)], "id long, nation string, fv double")
     df.createOrReplaceTempView("people")
     people.register_geo_mean(spark)
     via_sql = {r.nation: (r.n, r.geo_mean) for r in spark.sql(people.GEOMETRIC_MEAN_SPARK_SQL).collect()}
