@@ -5,7 +5,7 @@ Every micro-batch writes the absolute values of the keys it touched into its own
 replaces that folder with the same rows, so replays never double-count. The
 current value of a key is the one from its highest batch id, found with one
 grouped aggregate. A production deployment would point the same upsert at an
-external key-value service; the contract is the same: absolute values per key.
+external key-value service with the same rule: absolute values per key.
 """
 
 from __future__ import annotations
