@@ -163,9 +163,13 @@ def app_funnel(bids: DataFrame, catalog: DataFrame | None, rules: str = "sql") -
 
 
 def app_funnel_report(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
-    """The app funnel, saved as comma-separated text lines in report order."""
+    """The app funnel, saved as comma-separated text lines in report order.
+
+    The report (one row per app) is checkpointed once, so writing it and
+    returning it do not scan the bid log twice.
+    """
     dst = dst or shared_folder(spark, "app_funnel_report")
-    report = app_funnel(typed_bids(spark, data_dir), read_table(spark, data_dir, "app_catalog"))
+    report = app_funnel(typed_bids(spark, data_dir), read_table(spark, data_dir, "app_catalog")).checkpoint()
     sink_text(report, dst, ",")
     return report
 
