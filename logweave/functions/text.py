@@ -12,5 +12,10 @@ MESSAGE_SEPARATOR = " "
 
 
 def tokens(text: Column, separators: str = DOCUMENT_SEPARATORS) -> Column:
-    """Array of the non-empty tokens of ``text``, case kept (NULL for NULL text)."""
-    return F.filter(F.split(text, separators, -1), lambda w: w != "")
+    """Array of the non-empty tokens of ``text``, case kept (NULL for NULL text).
+
+    ``separators`` is a regular expression for one separator character. Splitting
+    on runs of them leaves at most a leading and a trailing empty piece, which
+    ``array_remove`` drops; both steps are built-in expressions with generated code.
+    """
+    return F.array_remove(F.split(text, f"(?:{separators})+", -1), "")

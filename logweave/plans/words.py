@@ -59,7 +59,7 @@ def read_word_count_text(spark: SparkSession, path: str) -> DataFrame:
 # The count as SQL text over a view named ``documents``.
 WORD_COUNT_SPARK_SQL = r"""
 SELECT word, COUNT(*) AS cnt
-FROM (SELECT explode(filter(split(text, '[ \\n\\r]', -1), w -> w <> '')) AS word FROM documents)
+FROM (SELECT explode(array_remove(split(text, '[ \\n\\r]+', -1), '')) AS word FROM documents)
 GROUP BY word
 """
 

@@ -57,7 +57,7 @@ def stream_message_decode(spark: SparkSession, data_dir: str, root: str | None =
 
 def message_words(records: DataFrame) -> DataFrame:
     """One row per token of each message: value split on single spaces, empty tokens dropped."""
-    return records.select("msg_ts", F.explode(tokens(F.col("value"), " ")).alias("word"))
+    return records.select("msg_ts", F.explode(tokens(F.col("value"), "[ ]")).alias("word"))
 
 
 def batch_word_counts(records: DataFrame, interval: str = "5 seconds", lateness: str = "1 minute") -> DataFrame:
