@@ -58,14 +58,18 @@ def unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
         F.count(F.lit(1)).alias("page_views"), F.approx_count_distinct("visitor", rsd).alias("approx_visitors"))
 
 
-def top_urls(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The k most visited page URLs (field 10, http or https only), ties by URL."""
+def top_urls(spark: SparkSession, data_dir: str, k: int = 5, by: str = "count") -> DataFrame:
+    """The k most visited page URLs (field 10, http or https only), ties by URL.
+
+    ``by='url'`` instead returns the first k URLs in text order with their hits.
+    """
     parts = split_fields("line", " ")
     url = field(parts, 10)
     hits = (web_lines(spark, data_dir).where(F.size(parts) >= 11).select(url.alias("url"))
             .where(F.col("url").startswith("http://") | F.col("url").startswith("https://"))
             .groupBy("url").agg(F.count(F.lit(1)).alias("hits")))
-    return top_k(hits, [F.desc("hits"), F.asc("url")], k)
+    order = [F.asc("url")] if by == "url" else [F.desc("hits"), F.asc("url")]
+    return top_k(hits, order, k)
 
 
 # Reference SQL (DuckDB).

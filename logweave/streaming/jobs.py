@@ -60,11 +60,13 @@ def message_words(records: DataFrame) -> DataFrame:
     return records.select("msg_ts", F.explode(tokens(F.col("value"), "[ ]")).alias("word"))
 
 
-def batch_word_counts(records: DataFrame, interval: str = "5 seconds", lateness: str = "1 minute") -> DataFrame:
+def batch_word_counts(records: DataFrame, interval: str = "5 seconds", lateness: str = "10 minutes") -> DataFrame:
     """Counts per (batch_start, word), batch_start being arrival time floored to ``interval``.
 
     The watermark lets Spark drop the state of a batch once arrivals have moved
-    ``lateness`` past it, so state stays bounded on an endless stream.
+    ``lateness`` past it, so state stays bounded on an endless stream. Queue
+    partitions can drift apart while a backlog is read, so ``lateness`` must
+    exceed that drift: a record behind the watermark would be dropped.
     """
     counts = (message_words(records).withWatermark("msg_ts", lateness)
               .groupBy(F.window("msg_ts", interval).alias("_w"), "word")
@@ -85,8 +87,9 @@ def word_count_store(path: str) -> KeyValueStore:
 
 
 def run_batch_word_count(records: DataFrame, store: KeyValueStore, checkpoint: str,
-                         interval: str = "5 seconds", trigger: Mapping = DRAIN) -> None:
-    _run(batch_word_counts(records, interval).writeStream.outputMode("update")
+                         interval: str = "5 seconds", trigger: Mapping = DRAIN,
+                         lateness: str = "10 minutes") -> None:
+    _run(batch_word_counts(records, interval, lateness).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(store.upsert), trigger)
 
 

@@ -119,3 +119,9 @@ def test_numeric_filter_reads_text(spark):
     df = spark.createDataFrame([Row(id=1, name=" 150 "), Row(id=2, name="abc"), Row(id=3, name="99"),
                                 Row(id=4, name="NaN"), Row(id=5, name=None)])
     assert [r.id for r in people.numeric_filter(df, "name", 99).collect()] == [1]
+
+
+def test_top_urls_in_text_order(spark, sf001):
+    by_url = [r.url for r in weblog.top_urls(spark, sf001, k=3, by="url").orderBy("rank").collect()]
+    all_urls = sorted(r.url for r in weblog.top_urls(spark, sf001, k=10_000).collect())
+    assert by_url == all_urls[:3]
