@@ -144,3 +144,32 @@ def test_unpack_rules(spark):
     r = S.session_info_unpack_of(df).first()
     assert (r.session_id, r.visit_length, r.step_length, r.search_keywords, r.start_time) == (
         "x", None, None, "a=b", None)
+
+
+def test_page_flow_with_one_session_holding_most_rows(spark):
+    import random
+    rng = random.Random(7)
+    base = datetime.datetime(2026, 3, 1, 0, 0, 0)
+    rows = []
+    for i in range(3000):
+        t = base + datetime.timedelta(seconds=i // 3)
+        rows.append(_act("hot", f"{t:%Y-%m-%d} {t.hour}:{t:%M:%S}", page=rng.randint(1, 8)))
+    for s in range(200):
+        for i in range(rng.randint(1, 6)):
+            t = base + datetime.timedelta(seconds=i)
+            rows.append(_act(f"s{s}", f"{t:%Y-%m-%d} {t.hour}:{t:%M:%S}", page=rng.randint(1, 8)))
+    df = spark.createDataFrame(rows, ACTION_SCHEMA).repartition(8)
+    got = {r.page_flow: (r.jumps, r.from_views) for r in S.page_flow_conversion_of(df).collect()}
+
+    by_session = {}
+    for r in rows:
+        by_session.setdefault(r[2], []).append((datetime.datetime.strptime(r[4], "%Y-%m-%d %H:%M:%S"), r[3]))
+    jumps, views = {}, {}
+    for acts in by_session.values():
+        acts.sort()
+        for (_, a), (_, b) in zip(acts, acts[1:]):
+            jumps[(a, b)] = jumps.get((a, b), 0) + 1
+        for _, a in acts:
+            views[a] = views.get(a, 0) + 1
+    want = {f"{a}_{a + 1}": (jumps.get((a, a + 1), 0), views.get(a, 0)) for a in range(1, 7)}
+    assert got == want
