@@ -53,6 +53,7 @@ def parse_bid_lines(lines: DataFrame, fields: dict = BID_FIELDS, min_fields: int
 
 
 def typed_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed bid log of a data folder (lines with fewer than 20 fields dropped)."""
     return parse_bid_lines(read_table(spark, data_dir, "bid_log"))
 
 
@@ -93,6 +94,7 @@ def bid_log_by_province(spark: SparkSession, data_dir: str, dst: str | None = No
 
 
 def province_counts(bids: DataFrame) -> DataFrame:
+    """Rows per province, NULL forming its own group."""
     return bids.groupBy("provincename").agg(F.count(F.lit(1)).alias("ct"))
 
 
@@ -144,6 +146,7 @@ def fill_app_names(bids: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def bid_app_name_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed bid row with an app name: logged, else from the dictionary by id, else "other"."""
     filled = fill_app_names(typed_bids(spark, data_dir), read_table(spark, data_dir, "app_catalog"))
     return filled.select("sessionid", "appid", "appname", "app_name", "provincename")
 

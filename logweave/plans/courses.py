@@ -23,29 +23,35 @@ def split_urls(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def course_url_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject and teacher of every well-formed course-page hit."""
     return split_urls(read_table(spark, data_dir, "course_urls"))
 
 
 def subject_teacher_counts(hits: DataFrame) -> DataFrame:
+    """Hits per (subject, teacher)."""
     return hits.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def subject_teacher_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per (subject, teacher) over the course log."""
     return subject_teacher_counts(course_url_split(spark, data_dir))
 
 
 def teacher_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per teacher across subjects, most visited first."""
     return (course_url_split(spark, data_dir).groupBy("teacher").agg(F.count(F.lit(1)).alias("hits"))
             .orderBy(F.desc("hits"), F.asc("teacher")))
 
 
 def top_teachers_per_subject(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Each subject's n most visited teachers, ties by name."""
     ranked = top_n_per_group(subject_teacher_hits(spark, data_dir), "subject",
                              [F.desc("hits"), F.asc("teacher")], n)
     return ranked.select("subject", "rank", "teacher", "hits")
 
 
 def bottom_teachers_per_subject(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Each subject's n least visited teachers, ties by name."""
     ranked = top_n_per_group(subject_teacher_hits(spark, data_dir), "subject",
                              [F.asc("hits"), F.asc("teacher")], n)
     return ranked.select("subject", "rank", "teacher", "hits")
@@ -59,6 +65,7 @@ def subject_ranked_files(spark: SparkSession, data_dir: str, dst: str | None = N
 
 
 def distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects present in the course log."""
     return course_url_split(spark, data_dir).select("subject").distinct()
 
 

@@ -31,10 +31,12 @@ def encode_ips(lines: DataFrame, line_col: str = "line", sep: str = "|", positio
 
 
 def ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geolocation rules: closed ranges with their province."""
     return read_table(spark, data_dir, "ip_ranges").select("start_num", "end_num", "province")
 
 
 def ip_to_number_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client address and its 32-bit number for every access line."""
     return encode_ips(read_table(spark, data_dir, "access_lines"))
 
 
@@ -56,10 +58,12 @@ def count_by(df: DataFrame, key: str, name: str = "hits") -> DataFrame:
 
 
 def hits_by_province_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per province over addresses some range contains, largest first."""
     return count_by(ip_range_join(spark, data_dir), "province")
 
 
 def hits_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per province label, unmatched and malformed addresses under "unknown", largest first."""
     return count_by(ip_lookup(spark, data_dir), "province")
 
 

@@ -28,6 +28,7 @@ def _parts():
 
 
 def order_is_valid():
+    """True for messages with five fields and a plain decimal price."""
     parts = _parts()
     return (F.size(parts) >= 5) & F.coalesce(field(parts, 4).rlike(PRICE_PATTERN), F.lit(False))
 
@@ -58,39 +59,48 @@ def order_events_parse(spark: SparkSession, data_dir: str, quarantine: str | Non
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, typed order records of a data folder."""
     return parse_orders(read_table(spark, data_dir, "order_events"))
 
 
 def revenue(price: str = "price"):
+    """Sum of price, exact in decimal, as double (0 when there are no rows)."""
     return F.coalesce(F.sum(price), F.lit(0)).cast("double").alias("revenue")
 
 
 def revenue_total_of(parsed: DataFrame) -> DataFrame:
+    """One row: total revenue of the orders."""
     return parsed.agg(revenue())
 
 
 def revenue_by_category_of(parsed: DataFrame) -> DataFrame:
+    """Revenue per category text."""
     return parsed.groupBy("category").agg(revenue())
 
 
 def locate_orders(parsed: DataFrame, rules: DataFrame, validate: bool = True) -> DataFrame:
+    """Orders with the province of the buyer address, or "unknown"."""
     return lookup_range(parsed, rules, "ip_num", "start_num", "end_num", "province",
                         default=UNKNOWN, validate=validate)
 
 
 def revenue_by_province_of(parsed: DataFrame, rules: DataFrame, validate: bool = True) -> DataFrame:
+    """Revenue per buyer province label."""
     return locate_orders(parsed, rules, validate).groupBy("province").agg(revenue())
 
 
 def revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue of the valid order messages."""
     return revenue_total_of(orders(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category of the valid order messages."""
     return revenue_by_category_of(orders(spark, data_dir))
 
 
 def revenue_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per buyer province of the valid order messages, "unknown" included."""
     return revenue_by_province_of(orders(spark, data_dir), ranges(spark, data_dir))
 
 

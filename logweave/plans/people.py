@@ -21,6 +21,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people table of a data folder."""
     return read_table(spark, data_dir, "people")
 
 
@@ -37,20 +38,24 @@ def numeric_filter(df: DataFrame, column: str = "fv", threshold: float = 99) ->
 
 
 def people_numeric_filter(spark: SparkSession, data_dir: str, column: str = "fv", threshold: float = 99) -> DataFrame:
+    """People whose chosen column, read as a number, exceeds the threshold."""
     return numeric_filter(people(spark, data_dir).select(*PEOPLE_COLUMNS), column, threshold)
 
 
 def nation_join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    """People joined to their nation on the exact name (nation table broadcast after a size check)."""
     nations = read_table(spark, data_dir, "nation").select("n_name", "n_nationkey", "n_regionkey")
     joined = people(spark, data_dir).join(bounded_broadcast(nations), F.col("nation") == F.col("n_name"), how)
     return joined.select("id", "name", "nation", "n_nationkey", "n_regionkey")
 
 
 def people_nation_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person with nation attributes, NULL when the nation matches nothing."""
     return nation_join(spark, data_dir, "left")
 
 
 def people_nation_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose nation matches a nation row, with its attributes."""
     return nation_join(spark, data_dir, "inner")
 
 
@@ -103,6 +108,7 @@ def register_geo_mean(spark: SparkSession, name: str = "geo_mean") -> None:
 
 
 def geometric_mean_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geometric mean of face value per nation through the registered SQL aggregate."""
     register_geo_mean(spark)
     people(spark, data_dir).createOrReplaceTempView("people")
     return spark.sql(GEOMETRIC_MEAN_SPARK_SQL)

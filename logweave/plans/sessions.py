@@ -42,11 +42,13 @@ ID_LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids"
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clickstream of a data folder, with the session time zone pinned to UTC."""
     pin_utc(spark)
     return read_table(spark, data_dir, "visit_actions")
 
 
 def with_action_ts(df: DataFrame) -> DataFrame:
+    """Adds the parsed action time as action_ts."""
     return df.withColumn("action_ts", parse_action_time(F.col("action_time")))
 
 
@@ -69,10 +71,12 @@ def session_rollup_of(acts: DataFrame) -> DataFrame:
 
 
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session of the clickstream."""
     return session_rollup_of(actions(spark, data_dir))
 
 
 def visit_action_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action with its parsed time and zero-padded day, hour and minute keys."""
     ts = parse_action_time(F.col("action_time"))
     keys = time_keys(F.col("action_ts"))
     return (actions(spark, data_dir).select("session_id", "action_time", ts.alias("action_ts"))
@@ -80,6 +84,7 @@ def visit_action_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_action_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action with its order and payment id lists as clean integer arrays."""
     return actions(spark, data_dir).select("session_id", *[id_list(F.col(c)).alias(c) for c in ID_LIST_COLUMNS])
 
 
@@ -97,6 +102,7 @@ def session_info_pack_of(sessions: DataFrame) -> DataFrame:
 
 
 def session_info_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session rollup packed as one key=value record."""
     return session_info_pack_of(session_rollup(spark, data_dir))
 
 
@@ -118,19 +124,23 @@ def session_info_unpack_of(packed: DataFrame) -> DataFrame:
 
 
 def session_info_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields read back from the packed session records."""
     return session_info_unpack_of(session_info_pack(spark, data_dir))
 
 
 def bucket_histograms(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Duration and depth histograms of the sessions."""
     return (histogram(sessions, "visit_length", VISIT_BUCKETS),
             histogram(sessions, "step_length", STEP_BUCKETS))
 
 
 def visit_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per duration bucket, all nine buckets present."""
     return histogram(session_rollup(spark, data_dir), "visit_length", VISIT_BUCKETS)
 
 
 def step_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per depth bucket, all six buckets present."""
     return histogram(session_rollup(spark, data_dir), "step_length", STEP_BUCKETS)
 
 
@@ -145,6 +155,7 @@ def _bucket_counts():
 
 
 def bucket_names() -> list[str]:
+    """Output names of the duration and depth share columns, in order."""
     return [f"visit_{b[0]}" for b in VISIT_BUCKETS] + [f"step_{b[0]}" for b in STEP_BUCKETS]
 
 
@@ -155,10 +166,12 @@ def session_ratios_of(sessions: DataFrame) -> DataFrame:
 
 
 def session_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session count and every bucket share over all sessions."""
     return session_ratios_of(session_rollup(spark, data_dir))
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user profiles of a data folder."""
     return read_table(spark, data_dir, "app_users")
 
 
@@ -169,10 +182,12 @@ def join_users(sessions: DataFrame, users_df: DataFrame) -> DataFrame:
 
 
 def session_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with their user's age, profession, city and sex; sessions without a user dropped."""
     return join_users(session_rollup(spark, data_dir), users(spark, data_dir))
 
 
 def session_filter(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED_TASK) -> DataFrame:
+    """Enriched sessions that meet the task parameters (by default the shipped task: ages 20 to 50)."""
     return filter_sessions(session_user_join(spark, data_dir), params)
 
 
@@ -188,6 +203,7 @@ def filter_with_counters(sessions: DataFrame, params: Mapping) -> tuple[DataFram
 
 
 def session_filter_counters(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED_TASK) -> DataFrame:
+    """The filtered sessions; counters are gathered by the same pass (see filter_with_counters)."""
     kept, _ = filter_with_counters(session_user_join(spark, data_dir), params)
     return kept
 
@@ -208,6 +224,7 @@ def load_shop_tables(spark: SparkSession, data_dir: str, names: Mapping[str, str
 
 
 def shop_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the action, user and product tables into the catalog and reports their row counts."""
     return load_shop_tables(spark, data_dir)
 
 
@@ -221,6 +238,7 @@ def session_report_from_catalog(spark: SparkSession, params: Mapping, actions_ta
 
 
 def session_report(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED_TASK) -> DataFrame:
+    """The session job: load the catalog tables, then report bucket shares for the task parameters."""
     load_shop_tables(spark, data_dir, {"user_visit_action": "visit_actions", "user_info": "app_users"})
     return session_report_from_catalog(spark, params)
 
@@ -254,6 +272,7 @@ def page_flow_conversion_of(acts: DataFrame, flow: str = "1,2,3,4,5,6,7") -> Dat
 
 
 def page_flow_conversion(spark: SparkSession, data_dir: str, flow: str = "1,2,3,4,5,6,7") -> DataFrame:
+    """Single-jump conversion rates along the target page flow."""
     return page_flow_conversion_of(actions(spark, data_dir), flow)
 
 
@@ -275,10 +294,12 @@ def top_categories_of(acts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n categories ranked by clicks, orders and payments."""
     return top_categories_of(actions(spark, data_dir), n)
 
 
 def hourly_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions, searches, clicks, orders and payments per calendar hour."""
     keyed = actions(spark, data_dir).withColumn(
         "hour_key", time_keys(parse_action_time(F.col("action_time")))["hour_key"])
     return (keyed.where(F.col("hour_key").isNotNull()).groupBy("hour_key").agg(
@@ -301,6 +322,7 @@ def session_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 
 def search_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and distinct sessions per exact keyword."""
     kw = F.col("search_keyword")
     return (actions(spark, data_dir).where(kw.isNotNull() & (kw != "")).groupBy("search_keyword")
             .agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions")))

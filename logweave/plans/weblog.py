@@ -18,6 +18,7 @@ STAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
 
 def web_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw server log of a data folder, with the session time zone pinned to UTC."""
     pin_utc(spark)
     return read_table(spark, data_dir, "web_lines")
 
@@ -35,10 +36,12 @@ def day_of(line: str = "line"):
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: every line of the server log counts as a page view."""
     return web_lines(spark, data_dir).agg(F.count(F.lit(1)).alias("page_views"))
 
 
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: exact number of distinct non-empty visitors."""
     return web_lines(spark, data_dir).agg(F.count_distinct(visitor()).alias("unique_visitors"))
 
 
@@ -48,6 +51,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and exact distinct visitors per day of the time stamp."""
     return _daily(spark, data_dir).groupBy("day").agg(
         F.count(F.lit(1)).alias("page_views"), F.count_distinct("visitor").alias("unique_visitors"))
 

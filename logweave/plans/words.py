@@ -12,6 +12,7 @@ from logweave.sources.tables import read_table, sql_over_views
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document ids and texts of a data folder."""
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
@@ -28,10 +29,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token occurrence of every document with its position."""
     return tokenize(documents(spark, data_dir))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences per distinct word over all documents."""
     return word_counts(documents(spark, data_dir))
 
 
@@ -65,6 +68,7 @@ GROUP BY word
 
 
 def sql_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word count answered by SQL text over a view named documents."""
     return sql_over_views(spark, WORD_COUNT_SPARK_SQL, documents=documents(spark, data_dir))
 
 

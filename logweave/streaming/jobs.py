@@ -47,6 +47,7 @@ def decode_to_files(records: DataFrame, out: str, checkpoint: str, trigger: Mapp
 
 
 def stream_message_decode(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Decodes the text queue as a stream into files and returns what was written."""
     checkpoint, out = _paths(spark, "message_decode", root)
     records = stream_queue_table(spark, data_dir, "word_messages")
     decode_to_files(records.select("msg_partition", "msg_offset", "msg_key", "value"), out, checkpoint)
@@ -75,20 +76,24 @@ def batch_word_counts(records: DataFrame, interval: str = "5 seconds", lateness:
 
 
 def running_word_counts(records: DataFrame) -> DataFrame:
+    """Cumulative occurrences per word over a stream of messages."""
     return message_words(records).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def batch_word_count_store(path: str) -> KeyValueStore:
+    """Store of counts keyed by (batch_start, word)."""
     return KeyValueStore(path, ["batch_start", "word"], ["cnt"], "batch_start timestamp, word string, cnt bigint")
 
 
 def word_count_store(path: str) -> KeyValueStore:
+    """Store of running counts keyed by word."""
     return KeyValueStore(path, ["word"], ["cnt"], "word string, cnt bigint")
 
 
 def run_batch_word_count(records: DataFrame, store: KeyValueStore, checkpoint: str,
                          interval: str = "5 seconds", trigger: Mapping = DRAIN,
                          lateness: str = "10 minutes") -> None:
+    """Runs the per-batch word count into ``store`` until the trigger ends."""
     _run(batch_word_counts(records, interval, lateness).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(store.upsert), trigger)
 
@@ -102,6 +107,7 @@ def run_running_word_count(records: DataFrame, store: KeyValueStore, checkpoint:
 
 def stream_batch_word_count(spark: SparkSession, data_dir: str, interval: str = "5 seconds",
                             root: str | None = None) -> DataFrame:
+    """Per-batch word counts of the text queue, as held by the store at the end."""
     pin_utc(spark)
     checkpoint, path = _paths(spark, "batch_word_count", root)
     store = batch_word_count_store(path)
@@ -110,6 +116,7 @@ def stream_batch_word_count(spark: SparkSession, data_dir: str, interval: str =
 
 
 def stream_running_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running word counts of the text queue, as held by the store at the end."""
     checkpoint, path = _paths(spark, "running_word_count", root)
     store = word_count_store(path)
     run_running_word_count(stream_queue_table(spark, data_dir, "word_messages"), store, checkpoint)
@@ -130,11 +137,13 @@ def revenue_rows(parsed: DataFrame, rules: DataFrame | None, metrics: Sequence[s
 
 
 def running_revenue(parsed: DataFrame, rules: DataFrame | None, metrics: Sequence[str] = REVENUE_METRICS) -> DataFrame:
+    """Running revenue per (metric, key) over a stream of parsed orders."""
     return (revenue_rows(parsed, rules, metrics).groupBy("metric", "key")
             .agg(F.sum("price").cast("double").alias("revenue")))
 
 
 def revenue_store(path: str) -> KeyValueStore:
+    """Store of revenue keyed by (metric, key)."""
     return KeyValueStore(path, ["metric", "key"], ["revenue"], "metric string, key string, revenue double")
 
 
@@ -166,24 +175,29 @@ def _revenue_job(spark: SparkSession, data_dir: str, label: str, metrics: Sequen
 
 
 def order_revenue_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The real-time order job over the order queue; returns the store content at the end."""
     return _revenue_job(spark, data_dir, "order_revenue", REVENUE_METRICS, root, quarantine=True).read(spark)
 
 
 def revenue_counters_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Revenue counters upserted per batch as absolute values; returns the store content."""
     return _revenue_job(spark, data_dir, "revenue_counters", REVENUE_METRICS, root).read(spark)
 
 
 def stream_revenue_total(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running total revenue of the order queue, final value."""
     store = _revenue_job(spark, data_dir, "revenue_total", ["total"], root)
     return store.read(spark).select("revenue")
 
 
 def stream_revenue_by_category(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running revenue per category of the order queue, latest values."""
     store = _revenue_job(spark, data_dir, "revenue_by_category", ["category"], root)
     return store.read(spark).select(F.col("key").alias("category"), "revenue")
 
 
 def stream_revenue_by_province(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running revenue per buyer province of the order queue, latest values."""
     store = _revenue_job(spark, data_dir, "revenue_by_province", ["province"], root)
     return store.read(spark).select(F.col("key").alias("province"), "revenue")
 
