@@ -36,3 +36,11 @@ def test_top_n_limits_before_the_shuffle(spark, sf0001):
 def test_partial_aggregation_before_shuffle(spark, sf0001):
     plan = _plan(ads.area_funnel(spark, sf0001))
     assert "partial_count" in plan
+
+
+def test_session_report_pushes_date_range_into_catalog_scan(spark, sf0001):
+    sessions.load_shop_tables(spark, sf0001, {"user_visit_action": "visit_actions", "user_info": "app_users"})
+    task = {"start_date": "2026-03-02", "end_date": "2026-03-05", "start_age": 20, "end_age": 50}
+    plan = _plan(sessions.session_report_from_catalog(spark, task))
+    assert "GreaterThanOrEqual(date,2026-03-02)" in plan and "LessThanOrEqual(date,2026-03-05)" in plan
+    assert "GreaterThanOrEqual(age,20)" in plan
