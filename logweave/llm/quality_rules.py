@@ -81,7 +81,7 @@ def base_failed(m: Column) -> Column:
 def fit_rules(measured: DataFrame, column: str = "m") -> VoteModel:
     """Estimate the rules' accuracies from all rows of ``measured`` that pass the base rules."""
     voted = measured.where(~base_failed(F.col(column))).select(*(v.alias(k) for k, v in rule_votes(F.col(column)).items()))
-    return fit_votes(voted, RULES, START)
+    return fit_votes(voted, RULES, START, least_hits=0.99)
 
 
 def verdict(m: Column, model: VoteModel) -> tuple[Column, Column]:

@@ -33,12 +33,13 @@ class VoteModel:
 
 
 def fit_votes(cases: DataFrame, votes: Sequence[str], start: VoteModel | None = None, rounds: int = 20,
-              tolerance: float = 1e-4, prior_cases: float = 10.0) -> VoteModel:
+              tolerance: float = 1e-4, prior_cases: float = 10.0, least_hits: float = 0.001) -> VoteModel:
     """Estimate the model from the vote columns ``votes`` of all ``cases``.
 
     ``start`` breaks the symmetry between true and false: by default most cases are true and
     rules are right four times in five. Its rates also count as ``prior_cases`` further votes, so
-    that a rule which never votes, or an empty table, keeps them.
+    that a rule which never votes, or an empty table, keeps them. ``least_hits`` is a lower bound
+    for rules known to fault hardly any true case.
     """
     model = start or VoteModel(0.8, (0.8,) * len(votes), (0.8,) * len(votes))
     first = model
@@ -51,13 +52,13 @@ def fit_votes(cases: DataFrame, votes: Sequence[str], start: VoteModel | None =
             for i, v in enumerate(votes)
             for name, side, given in (("t", true, None), ("h", true, 1), ("f", false, None), ("r", false, 0)))).first().asDict()
 
-        def rate(part: str, whole: str, before: float) -> float:
+        def rate(part: str, whole: str, before: float, least: float = 0.001) -> float:
             share = ((sums[part] or 0.0) + prior_cases * before) / ((sums[whole] or 0.0) + prior_cases)
-            return min(0.999, max(0.001, share))
+            return min(0.999, max(least, share))
 
         new = VoteModel(
             min(0.999, max(0.001, ((sums["p"] or 0.0) + prior_cases * first.prior) / ((sums["n"] or 0) + prior_cases))),
-            tuple(rate(f"h{i}", f"t{i}", first.hits[i]) for i in range(len(votes))),
+            tuple(rate(f"h{i}", f"t{i}", first.hits[i], least_hits) for i in range(len(votes))),
             tuple(rate(f"r{i}", f"f{i}", first.rejects[i]) for i in range(len(votes))))
         change = max(abs(a - b) for a, b in zip((new.prior, *new.hits, *new.rejects), (model.prior, *model.hits, *model.rejects)))
         model = new
