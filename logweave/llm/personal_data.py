@@ -161,9 +161,8 @@ def redacted_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with personal data in their texts replaced. Null texts stay null."""
     spans = candidates(F.coalesce(text_col, F.lit("")))
     classifier = fit_classifier(docs.select(spans.alias("spans")).where(F.size("spans") > 0).checkpoint())
-    rows = docs.select(F.struct("*").alias("row"), spans.alias("spans")).select("row", accepted(F.col("spans"), classifier).alias("spans"))
-    text = F.col("row")[text_col]
-    return rows.select(*((redact(text, F.col("spans")) if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
+    clean = let(let(spans, lambda found: accepted(found, classifier)), lambda kept: redact(F.col(text_col), kept))
+    return docs.withColumn(text_col, clean)
 
 
 def _places(spans: Column) -> Column:

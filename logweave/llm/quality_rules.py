@@ -105,10 +105,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with their columns."""
-    m = measures(F.col(text_col))
-    model = fit_rules(docs.select(m.alias("m")).checkpoint())
-    rows = docs.select(F.struct("*").alias("row"), m.alias("m"))
-    return rows.where(verdict(F.col("m"), model)[1]).select(*(F.col("row")[c].alias(c) for c in docs.columns))
+    measured = measures(F.col(text_col))
+    model = fit_rules(docs.select(measured.alias("m")).checkpoint())
+    return docs.where(let(measured, lambda m: verdict(m, model)[1]))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ class VoteModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_votes(cases: DataFrame, votes: Sequence[str], start: VoteModel | None = None, rounds: int = 20,
-              tolerance: float = 1e-4, prior_cases: float = 10.0, least_hits: float = 0.001) -> VoteModel:
+def fit_votes(cases: DataFrame, votes: Sequence[str], start: VoteModel | None = None, rounds: int = 12,
+              tolerance: float = 1e-3, prior_cases: float = 10.0, least_hits: float = 0.001) -> VoteModel:
     """Estimate the model from the vote columns ``votes`` of all ``cases``.
 
     ``start`` breaks the symmetry between true and false: by default most cases are true and
