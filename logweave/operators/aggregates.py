@@ -11,8 +11,11 @@ FUNNEL_RULES = ("sql", "vector")
 
 
 def _money(flag: Column, amount: str) -> Column:
-    """Sum of ``amount``/1000 over flagged rows, exact in decimal, returned as double."""
-    total = F.sum(F.when(flag, F.col(amount).cast("decimal(24,6)")).otherwise(F.lit(0).cast("decimal(24,6)")))
+    """Sum of ``amount``/1000 over flagged rows, exact in decimal, returned as double.
+
+    An amount too large for the decimal type counts as missing.
+    """
+    total = F.sum(F.when(flag, F.col(amount).try_cast("decimal(24,6)")).otherwise(F.lit(0).cast("decimal(24,6)")))
     return (total / F.lit(1000)).cast("double")
 
 

@@ -56,13 +56,16 @@ def equal_condition(col: str, value) -> Column | None:
 def any_of_condition(col: str, values, is_array: bool = False, numeric: bool = False) -> Column | None:
     """The scalar equals, or the array holds, one of ``values``; NULL fails.
 
-    A parameter with no elements passes every row.
+    A parameter with no elements passes every row; one without a valid number passes none if
+    ``numeric``.
     """
     items = as_list(values)
+    if not items:
+        return None
     if numeric:
         items = [int(i.strip()) for i in items if re.fullmatch(r"[+-]?[0-9]+", i.strip())]
     if not items:
-        return None
+        return F.lit(False)
     if is_array:
         return F.coalesce(F.arrays_overlap(F.col(col), F.array(*[F.lit(i) for i in items])), F.lit(False))
     return F.col(col).isin(items)

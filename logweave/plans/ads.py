@@ -89,8 +89,9 @@ def bid_log_to_parquet_short(spark: SparkSession, data_dir: str, dst: str | None
 def bid_log_by_province(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
     """Typed bid log written as one Parquet folder per province, read back whole."""
     dst = dst or shared_folder(spark, "bid_log_by_province")
-    sink_parquet_partitioned(typed_bids(spark, data_dir), dst, "provincename")
-    return spark.read.parquet(dst).select(*BID_FIELDS)
+    bids = typed_bids(spark, data_dir)
+    sink_parquet_partitioned(bids, dst, "provincename")
+    return spark.read.schema(bids.schema).parquet(dst).select(*BID_FIELDS)
 
 
 def province_counts(bids: DataFrame) -> DataFrame:

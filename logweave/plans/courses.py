@@ -60,8 +60,9 @@ def bottom_teachers_per_subject(spark: SparkSession, data_dir: str, n: int = 3)
 def subject_ranked_files(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
     """Each subject's teacher ranking in its own folder, sorted by hits then teacher."""
     dst = dst or shared_folder(spark, "subject_rankings")
-    sink_per_group(subject_teacher_hits(spark, data_dir), dst, "subject", [F.desc("hits"), F.asc("teacher")])
-    return spark.read.parquet(dst).select("subject", "teacher", "hits")
+    hits = subject_teacher_hits(spark, data_dir)
+    sink_per_group(hits, dst, "subject", [F.desc("hits"), F.asc("teacher")])
+    return spark.read.schema(hits.schema).parquet(dst).select("subject", "teacher", "hits")
 
 
 def distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

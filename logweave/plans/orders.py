@@ -20,6 +20,8 @@ from logweave.sources.tables import read_table
 
 # A price: digits, optionally a point and one or two decimals.
 PRICE_PATTERN = r"^[0-9]+([.][0-9]{1,2})?\z"
+# Event times beyond the year 9999, either way, are errors and become NULL.
+EVENT_MS_LIMIT = 253_402_300_799_999
 ORDER_COLUMNS = ["msg_partition", "msg_offset", "event_time", "ip_num", "category", "product_id", "price"]
 
 
@@ -28,21 +30,22 @@ def _parts():
 
 
 def order_is_valid():
-    """True for messages with five fields and a plain decimal price."""
-    parts = _parts()
-    return (F.size(parts) >= 5) & F.coalesce(field(parts, 4).rlike(PRICE_PATTERN), F.lit(False))
+    """True for messages with five fields and a plain decimal price that fits its type."""
+    price = field(_parts(), 4)
+    return (F.size(_parts()) >= 5) & F.coalesce(price.rlike(PRICE_PATTERN) & price.try_cast("decimal(18,2)").isNotNull(), F.lit(False))
 
 
 def parse_orders(messages: DataFrame) -> DataFrame:
     """Typed rows of the valid order messages."""
     parts = _parts()
+    event_ms = int_or_null(field(parts, 0), "bigint")
     return messages.where(order_is_valid()).select(
         F.col("msg_partition"), F.col("msg_offset"),
-        F.timestamp_millis(int_or_null(field(parts, 0), "bigint")).alias("event_time"),
+        F.timestamp_millis(F.when(event_ms.between(-EVENT_MS_LIMIT, EVENT_MS_LIMIT), event_ms)).alias("event_time"),
         ip_to_number(field(parts, 1)).alias("ip_num"),
         field(parts, 2).alias("category"),
         int_or_null(field(parts, 3), "bigint").alias("product_id"),
-        field(parts, 4).cast("decimal(18,2)").alias("price"))
+        field(parts, 4).try_cast("decimal(18,2)").alias("price"))
 
 
 def quarantined_orders(messages: DataFrame) -> DataFrame:

@@ -65,17 +65,22 @@ def unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
 def top_urls(spark: SparkSession, data_dir: str, k: int = 5, by: str = "count") -> DataFrame:
     """The k most visited page URLs (field 10, http or https only), ties by URL.
 
-    ``by='url'`` instead returns the first k URLs in text order with their hits.
+    ``by='url'`` instead returns the k URLs that come last in text order, the last one first.
     """
     parts = split_fields("line", " ")
     url = field(parts, 10)
     hits = (web_lines(spark, data_dir).where(F.size(parts) >= 11).select(url.alias("url"))
             .where(F.col("url").startswith("http://") | F.col("url").startswith("https://"))
             .groupBy("url").agg(F.count(F.lit(1)).alias("hits")))
-    order = [F.asc("url")] if by == "url" else [F.desc("hits"), F.asc("url")]
+    order = [F.desc("url")] if by == "url" else [F.desc("hits"), F.asc("url")]
     return top_k(hits, order, k)
 
 
+def top_urls_by_url(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k page URLs that come last in text order, with their hits."""
+    return top_urls(spark, data_dir, k, by="url")
+
+
 # Reference SQL (DuckDB).
 PAGE_VIEWS_SQL = "SELECT COUNT(*) AS page_views FROM web_lines"
 

@@ -22,10 +22,11 @@ def sink_parquet(df: DataFrame, path: str, codec: str = "snappy", partitions: in
 def sink_parquet_partitioned(df: DataFrame, path: str, by: str | Sequence[str], codec: str = "snappy") -> None:
     """One folder per value of ``by``; NULL and empty values land in the default partition.
 
-    Rows are shuffled on the partition columns first so each task writes few folders.
+    Rows are rebalanced on the partition columns first, so each task writes few folders and a
+    value with very many rows is split over several tasks.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    (df.repartition(*cols).write.mode("overwrite").option("compression", codec)
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("compression", codec)
        .partitionBy(*cols).parquet(path))
 
 

@@ -61,17 +61,9 @@ def message_words(records: DataFrame) -> DataFrame:
     return records.select("msg_ts", F.explode(tokens(F.col("value"), "[ ]")).alias("word"))
 
 
-def batch_word_counts(records: DataFrame, interval: str = "5 seconds", lateness: str = "10 minutes") -> DataFrame:
-    """Counts per (batch_start, word), batch_start being arrival time floored to ``interval``.
-
-    The watermark lets Spark drop the state of a batch once arrivals have moved
-    ``lateness`` past it, so state stays bounded on an endless stream. Queue
-    partitions can drift apart while a backlog is read, so ``lateness`` must
-    exceed that drift: a record behind the watermark would be dropped.
-    """
-    counts = (message_words(records).withWatermark("msg_ts", lateness)
-              .groupBy(F.window("msg_ts", interval).alias("_w"), "word")
-              .agg(F.count(F.lit(1)).alias("cnt")))
+def batch_word_counts(records: DataFrame, interval: str = "5 seconds") -> DataFrame:
+    """Counts per (batch_start, word), batch_start being arrival time floored to ``interval``."""
+    counts = message_words(records).groupBy(F.window("msg_ts", interval).alias("_w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(F.col("_w.start").alias("batch_start"), "word", "cnt")
 
 
@@ -82,7 +74,7 @@ def running_word_counts(records: DataFrame) -> DataFrame:
 
 def batch_word_count_store(path: str) -> KeyValueStore:
     """Store of counts keyed by (batch_start, word)."""
-    return KeyValueStore(path, ["batch_start", "word"], ["cnt"], "batch_start timestamp, word string, cnt bigint")
+    return KeyValueStore(path, ["batch_start", "word"], ["cnt"], "batch_start timestamp, word string, cnt bigint", summed=True)
 
 
 def word_count_store(path: str) -> KeyValueStore:
@@ -91,11 +83,16 @@ def word_count_store(path: str) -> KeyValueStore:
 
 
 def run_batch_word_count(records: DataFrame, store: KeyValueStore, checkpoint: str,
-                         interval: str = "5 seconds", trigger: Mapping = DRAIN,
-                         lateness: str = "10 minutes") -> None:
-    """Runs the per-batch word count into ``store`` until the trigger ends."""
-    _run(batch_word_counts(records, interval, lateness).writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint).foreachBatch(store.upsert), trigger)
+                         interval: str = "5 seconds", trigger: Mapping = DRAIN) -> None:
+    """Runs the per-batch word count into ``store`` until the trigger ends.
+
+    Each micro-batch stores the counts of its own messages, however late they are; reading the
+    store adds them up. No state is kept, and a replayed batch replaces its own counts.
+    """
+    def count(batch: DataFrame, batch_id: int) -> None:
+        store.upsert(batch_word_counts(batch, interval), batch_id)
+
+    _run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count), trigger)
 
 
 def run_running_word_count(records: DataFrame, store: KeyValueStore, checkpoint: str,

@@ -41,11 +41,12 @@ def stream_records(spark: SparkSession, fmt: str, options: Mapping[str, str] | N
 
 def stream_queue_table(spark: SparkSession, data_dir: str, table: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A queue table of the data folder (``<table>.parquet``) consumed as a file stream."""
-    options = {"pathGlobFilter": f"{table}.parquet"}
+    """A queue table of the data folder (``<table>.parquet``, a file or a folder) as a file stream."""
+    options = {}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return stream_records(spark, "parquet", options, data_dir.rstrip("/"))
+    # The braces make the path a pattern, which a stream may follow to a single file too.
+    return stream_records(spark, "parquet", options, f"{data_dir.rstrip('/')}/{{{table}}}.parquet")
 
 
 def stream_lines(spark: SparkSession, fmt: str, options: Mapping[str, str] | None = None,

@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 
 class KeyValueStore:
-    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str], schema: str):
-        """``schema`` is the DDL of the key and value columns, used when the store is still empty."""
+    def __init__(self, path: str, keys: Sequence[str], values: Sequence[str], schema: str,
+                 summed: bool = False):
+        """``schema`` is the DDL of the key and value columns, used when the store is still empty.
+
+        With ``summed``, each batch holds its own share of a key and the current value is their sum.
+        """
+        self.summed = summed
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
@@ -43,6 +48,8 @@ class KeyValueStore:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return spark.createDataFrame([], self.schema)
             raise
+        if self.summed:
+            return stored.groupBy(*self.keys).agg(*(F.sum(v).alias(v) for v in self.values))
         latest = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])

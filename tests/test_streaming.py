@@ -91,3 +91,15 @@ def test_revenue_stream_survives_restart(spark, tmp_path, sf001):
     got = sorted(tuple(r) for r in store.read(spark).collect())
     assert got == [("category", "pets", 13.61), ("category", "toys", 1.39),
                    ("province", "P", 13.61), ("province", "unknown", 1.39), ("total", "all", 15.0)]
+
+
+def test_stream_reads_a_table_stored_as_a_folder_and_counts_late_words(spark, tmp_path):
+    rows = [(0, i, None, v, t) for i, (v, t) in enumerate(
+        [("a b", "2026-03-01 10:00:00"), ("a", "2026-03-01 12:00:00"), ("a", "2026-03-01 10:00:01")])]
+    for row in rows:
+        (spark.createDataFrame([row], "msg_partition int, msg_offset long, msg_key string, value string, msg_ts string")
+         .withColumn("msg_ts", F.col("msg_ts").cast("timestamp")).coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "word_messages.parquet")))
+    assert {tuple(r) for r in jobs.stream_running_word_count(spark, str(tmp_path)).collect()} == {("a", 3), ("b", 1)}
+    late = jobs.stream_batch_word_count(spark, str(tmp_path)).where("word = 'a'").collect()
+    assert sorted(r["cnt"] for r in late) == [1, 2]
