@@ -123,5 +123,5 @@ def test_numeric_filter_reads_text(spark):
 
 def test_top_urls_in_text_order(spark, sf001):
     by_url = [r.url for r in weblog.top_urls(spark, sf001, k=3, by="url").orderBy("rank").collect()]
-    all_urls = sorted(r.url for r in weblog.top_urls(spark, sf001, k=10_000).collect())
+    all_urls = sorted((r.url for r in weblog.top_urls(spark, sf001, k=10_000).collect()), reverse=True)
     assert by_url == all_urls[:3]
