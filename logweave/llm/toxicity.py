@@ -31,7 +31,7 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 
 # Lexicon entries are whole words or the beginnings of words, of these lengths.
 STEM_LENGTHS = (4, 5, 6)
-# At most this many labelled documents fit the lexicon; the choice is by hash of the id.
+# About this many labelled documents, at most, fit the lexicon.
 FIT_DOCUMENTS = 40_000
 # An entry occurs in this many toxic documents at least, and this many times as often there as in others.
 LEAST_SUPPORT, LEAST_RATIO = 5, 20.0
@@ -94,16 +94,25 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + self.slope * self.density(text)))))
 
 
-def learn_lexicon(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Lexicon:
-    """Fit a lexicon to ``labelled`` (text, toxic 0/1), of which at most ``fit_documents`` rows,
-    the first by a hash of the text, are used.
+def labelled_sample(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
+    """Return (text, toxic) of all labelled documents, or of about ``fit_documents`` if there are more.
+
+    The choice is by a hash of the id. It is made among the labels, so that only few ids, not the
+    texts, move between machines. An id with several labels counts as toxic if one of them says so.
+    """
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).checkpoint()
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count()))) < fit_documents)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
+def learn_lexicon(labelled: DataFrame) -> Lexicon:
+    """Fit a lexicon to ``labelled`` (text, toxic 0/1).
 
     Entries are words and word beginnings far commoner in toxic texts, weighted by the logarithm
     of that ratio. Exception phrases are word pairs with an entry that occur only in clean texts.
     Rows with a null text or label are left out; with no toxic or no clean row nothing matches.
     """
-    rows = (labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IS NOT NULL")
-            .withColumn("_order", F.xxhash64("text")).orderBy("_order", "text", "toxic").limit(fit_documents).drop("_order"))
+    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IS NOT NULL")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +214,7 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = learn_lexicon(labelled_sample(docs, labels))
     return (score_toxicity(docs, lexicon)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))

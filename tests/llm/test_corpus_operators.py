@@ -106,6 +106,15 @@ def test_toxicity_learns_words_folds_disguises_and_spares_exceptions(spark, docs
     assert toxicity.learn_lexicon(spark.createDataFrame([], "text string, toxic int")).score("fool") <= 0.5
 
 
+def test_labelled_sample_is_bounded_and_joins_each_label_once(spark, docs):
+    table = spark.createDataFrame([(i, f"text {i}") for i in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2000)] + [(0, 1), (None, 1), (3, None)], "doc_id long, toxic int")
+    rows = toxicity.labelled_sample(table, labels).collect()
+    assert len(rows) == 2000 and {r["toxic"] for r in rows if r["text"] == "text 0"} == {1}
+    assert 300 < toxicity.labelled_sample(table, labels, 400).count() < 500
+    assert toxicity.labelled_sample(docs, labels.limit(0)).count() == 0
+
+
 def test_quality_measures_and_verdicts(spark, docs):
     junk = [(100 + i, " ".join(f"{w}###" for w in prose(80, i).split())) for i in range(20)]
     good = [(200 + i, f"{prose(20, i)} {prose(20, i + 50)} {prose(30, i + 90)}") for i in range(80)]
