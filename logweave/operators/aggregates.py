@@ -68,15 +68,6 @@ def geometric_mean(col: str | Column) -> Column:
              .otherwise(log_mean))
 
 
-def bucket_label(value: Column, buckets: Sequence[tuple[str, int, int | None]]) -> Column:
-    """Label of the bucket whose inclusive bounds hold ``value``; an open upper bound is None."""
-    expr = None
-    for label, lo, hi in buckets:
-        cond = value >= lo if hi is None else value.between(lo, hi)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
-
-
 def histogram(df: DataFrame, value: str, buckets: Sequence[tuple[str, int, int | None]],
               count_name: str = "sessions") -> DataFrame:
     """Rows per bucket, every bucket present (0 when empty), in bucket order.

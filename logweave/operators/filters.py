@@ -10,8 +10,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.fields import split_fields
-
 
 def _present(value) -> bool:
     return value is not None and value != "" and value != []
@@ -25,23 +23,6 @@ def as_list(value) -> list[str]:
     return [i for i in items if i != ""]
 
 
-def filter_compare(df: DataFrame, col: str, threshold: float) -> DataFrame:
-    """Rows whose column, read as a number (text trimmed), is strictly above ``threshold``."""
-    return df.where(F.trim(F.col(col).cast("string")).try_cast("double") > F.lit(threshold))
-
-
-def filter_min_fields(lines: DataFrame, sep: str, n: int, line_col: str = "line") -> DataFrame:
-    return lines.where(F.size(split_fields(line_col, sep)) >= n)
-
-
-def filter_any_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        one = F.coalesce(F.col(c), F.lit("")) != ""
-        cond = one if cond is None else cond | one
-    return df.where(cond)
-
-
 def between_condition(col: str, lo, hi) -> Column | None:
     """Inclusive range, only when both bounds are given; a NULL value fails."""
     if not (_present(lo) and _present(hi)):

@@ -19,15 +19,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left outer join on differently named keys; unmatched rows get NULLs."""
-    return left.join(right, left[left_key] == right[right_key], "left")
-
-
 def dictionary(entries: DataFrame, key: str, value: str) -> DataFrame:
     """One row per key: the greatest non-empty value, so repeated keys cannot multiply rows."""
     return (entries.where(F.col(value).isNotNull() & (F.col(value) != ""))

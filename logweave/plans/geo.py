@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -20,8 +20,6 @@ from logweave.sources.tables import read_table
 from logweave.sources.jdbc import sink_jdbc_append
 
 UNKNOWN = "unknown"
-# Range rules are collected to build the SQL lookup function only below this size.
-MAX_FUNCTION_RULES = 1_000_000
 
 
 def encode_ips(lines: DataFrame, line_col: str = "line", sep: str = "|", position: int = 1) -> DataFrame:
@@ -67,37 +65,41 @@ def hits_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(ip_lookup(spark, data_dir), "province")
 
 
-def province_lookup_function(spark: SparkSession, rules: DataFrame, name: str = "ip_to_province",
-                             default: str = UNKNOWN, max_rules: int = MAX_FUNCTION_RULES):
+def merged_ranges(rules: DataFrame) -> DataFrame:
+    """Disjoint ranges with neighbours of the same province made one, within each 65,536 addresses."""
+    stretch = Window.partitionBy(F.shiftright("start_num", 16)).orderBy("start_num")
+    goes_on = ((F.lag("end_num").over(stretch) + 1 == F.col("start_num"))
+               & F.lag("province").over(stretch).eqNullSafe(F.col("province")))
+    numbered = (rules.withColumn("_new", F.when(goes_on, 0).otherwise(1))
+                .withColumn("_run", F.sum("_new").over(stretch)).withColumn("_stretch", F.shiftright("start_num", 16)))
+    return numbered.groupBy("_stretch", "_run").agg(
+        F.min("start_num").alias("start_num"), F.max("end_num").alias("end_num"), F.first("province").alias("province")
+    ).drop("_stretch", "_run")
+
+
+def province_lookup_function(spark: SparkSession, rules: DataFrame, name: str = "ip_to_province", default: str = UNKNOWN):
     """Register ``name(ip_num bigint) -> string`` for SQL text, backed by broadcast sorted rules.
 
-    The rules are validated and their size checked before they are collected; each
-    task then binary-searches Arrow batches of addresses with numpy.
+    The rules are validated, merged and held as numbers, 20 bytes each; every task
+    binary-searches Arrow batches of addresses in them with numpy.
     """
     validate_ranges(rules, "start_num", "end_num")
-    if rules.count() > max_rules:
-        raise ValueError(f"more than {max_rules} range rules; use the range join instead")
-    table = rules.select("start_num", "end_num", "province").orderBy("start_num").toPandas()
-    shared = spark.sparkContext.broadcast((table["start_num"].to_numpy(np.int64),
-                                           table["end_num"].to_numpy(np.int64),
-                                           table["province"].to_numpy(object)))
+    table = merged_ranges(rules).orderBy("start_num").toPandas()
+    codes, provinces = pd.factorize(table["province"])
+    # A NULL province has code -1, which picks the default at the end.
+    shared = spark.sparkContext.broadcast((table["start_num"].to_numpy(np.int64), table["end_num"].to_numpy(np.int64),
+                                           codes.astype(np.int32), np.array([*provinces, default], dtype=object)))
 
     @pandas_udf("string")
     def lookup(ip_num: pd.Series) -> pd.Series:
-        starts, ends, labels = shared.value
-        values = ip_num.to_numpy(dtype="float64", na_value=np.nan)
-        known = ~np.isnan(values)
-        points = np.where(known, values, -1).astype(np.int64)
-        idx = np.searchsorted(starts, points, side="right") - 1
-        safe = np.clip(idx, 0, max(len(starts) - 1, 0))
-        hit = known & (idx >= 0) & (len(starts) > 0)
-        if len(starts):
-            hit &= points <= ends[safe]
-        out = np.full(len(values), default, dtype=object)
-        if len(starts):
-            found = labels[safe]
-            out = np.where(hit & pd.notna(found), found, out)
-        return pd.Series(out, dtype=object)
+        starts, ends, codes, labels = shared.value
+        points = ip_num.fillna(-1).to_numpy(np.int64)
+        at = np.searchsorted(starts, points, side="right") - 1
+        hit = at >= 0
+        hit[hit] = points[hit] <= ends[at[hit]]
+        found = np.full(len(points), -1)
+        found[hit] = codes[at[hit]]
+        return pd.Series(labels[found], dtype=object)
 
     spark.udf.register(name, lookup)
     return lookup

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, NumericType
 
 from logweave.operators.aggregates import geometric_mean
 from logweave.operators.joins import bounded_broadcast
@@ -32,7 +32,13 @@ def people_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_filter(df: DataFrame, column: str = "fv", threshold: float = 99) -> DataFrame:
-    """Rows whose column, read as a number after trimming, is strictly above ``threshold``."""
+    """Rows whose column is strictly above ``threshold``; NaN is not a number.
+
+    Numeric columns are compared as they are, which reaches the scan; text is trimmed and read as a
+    number.
+    """
+    if isinstance(df.schema[column].dataType, NumericType):
+        return df.where((F.col(column) > F.lit(threshold)) & ~F.isnan(column))
     text = F.trim(F.col(column).cast("string"))
     return df.where(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")) > F.lit(float(threshold)))
 
@@ -78,16 +84,16 @@ def geo_mean_udf(x: pd.Series) -> float:
 
 # The grouped SQL over ``people`` with the registered ``geo_mean``. A pandas
 # aggregate sees a group whole in one task, so each nation is first split into
-# salted pieces by id; the pieces' means combine exactly, as
+# pieces of 100,000 ids; the pieces' means combine exactly, as
 # exp(sum(n_i * ln g_i) / sum(n_i)), with a negative piece (NULL mean over values)
 # making the whole NULL and a zero piece making it 0. A pandas aggregate also
 # cannot share a GROUP BY with built-in aggregates, so counts are their own step.
 GEOMETRIC_MEAN_SPARK_SQL = """
 WITH pieces AS (
   SELECT c.nation, c.n, g.gm
-  FROM (SELECT nation, pmod(hash(id), 32) AS piece, COUNT(fv) AS n FROM people GROUP BY nation, pmod(hash(id), 32)) c
-  JOIN (SELECT nation, pmod(hash(id), 32) AS piece, geo_mean(fv) AS gm FROM people GROUP BY nation, pmod(hash(id), 32)) g
-    ON c.nation <=> g.nation AND c.piece = g.piece)
+  FROM (SELECT nation, id DIV 100000 AS piece, COUNT(fv) AS n FROM people GROUP BY nation, id DIV 100000) c
+  JOIN (SELECT nation, id DIV 100000 AS piece, geo_mean(fv) AS gm FROM people GROUP BY nation, id DIV 100000) g
+    ON c.nation <=> g.nation AND c.piece <=> g.piece)
 SELECT nation, SUM(n) AS n,
   CASE WHEN COUNT_IF(n > 0 AND gm IS NULL) > 0 THEN NULL
        WHEN COUNT_IF(n > 0 AND gm = 0) > 0 THEN 0.0
@@ -101,7 +107,7 @@ def register_geo_mean(spark: SparkSession, name: str = "geo_mean") -> None:
     """Make ``geo_mean(x)`` callable as an aggregate in SQL text.
 
     A grouped pandas aggregate sees each group whole in one task, so SQL over
-    large groups should salt them as ``GEOMETRIC_MEAN_SPARK_SQL`` does; the
+    large groups should split them as ``GEOMETRIC_MEAN_SPARK_SQL`` does; the
     DataFrame form ``geometric_mean`` aggregates partially without that.
     """
     spark.udf.register(name, geo_mean_udf)

@@ -9,6 +9,7 @@ partitions of very active users.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -19,7 +20,6 @@ from logweave.functions.packing import pack_fields, unpack_field
 from logweave.functions.times import TIME_FORMAT, parse_action_time, time_keys
 from logweave.operators.aggregates import histogram, share
 from logweave.operators.filters import as_list, filter_sessions
-from logweave.operators.ranking import with_positions
 from logweave.session import pin_utc, shared_folder
 from logweave.sources.sinks import sink_table
 from logweave.sources.tables import read_table, scan_table
@@ -128,12 +128,6 @@ def session_info_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_info_unpack_of(session_info_pack(spark, data_dir))
 
 
-def bucket_histograms(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Duration and depth histograms of the sessions."""
-    return (histogram(sessions, "visit_length", VISIT_BUCKETS),
-            histogram(sessions, "step_length", STEP_BUCKETS))
-
-
 def visit_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per duration bucket, all nine buckets present."""
     return histogram(session_rollup(spark, data_dir), "visit_length", VISIT_BUCKETS)
@@ -191,20 +185,23 @@ def session_filter(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED
     return filter_sessions(session_user_join(spark, data_dir), params)
 
 
-def filter_with_counters(sessions: DataFrame, params: Mapping) -> tuple[DataFrame, Observation]:
+def filter_with_counters(sessions: DataFrame, params: Mapping,
+                         observation: Observation | None = None) -> tuple[DataFrame, Observation]:
     """Filtered sessions plus an ``Observation`` holding the session and bucket counters.
 
     The counters are gathered by the same pass that produces the rows and are
     available once an action over the returned DataFrame has finished.
     """
-    observation = Observation("session_counters")
+    observation = observation or Observation("session_counters")
     kept = filter_sessions(sessions, params).observe(observation, *_bucket_counts())
     return kept, observation
 
 
-def session_filter_counters(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED_TASK) -> DataFrame:
-    """The filtered sessions; counters are gathered by the same pass (see filter_with_counters)."""
-    kept, _ = filter_with_counters(session_user_join(spark, data_dir), params)
+def session_filter_counters(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED_TASK,
+                            observation: Observation | None = None) -> DataFrame:
+    """The filtered sessions. Pass an ``observation`` to read the session and bucket counters from
+    it; the pass that produces the rows fills it."""
+    kept, _ = filter_with_counters(session_user_join(spark, data_dir), params, observation)
     return kept
 
 
@@ -238,27 +235,39 @@ def session_report_from_catalog(spark: SparkSession, params: Mapping, actions_ta
 
 
 def session_report(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED_TASK) -> DataFrame:
-    """The session job: load the catalog tables, then report bucket shares for the task parameters."""
-    load_shop_tables(spark, data_dir, {"user_visit_action": "visit_actions", "user_info": "app_users"})
-    return session_report_from_catalog(spark, params)
+    """The session job over a data folder: bucket shares for the task parameters.
+
+    The files are named in the catalog where they lie, under names private to this run, so nothing
+    is copied and existing tables stay as they are. The names go once the report is planned.
+    """
+    names = {source: f"{source}_{uuid.uuid4().hex}" for source in ("visit_actions", "app_users")}
+    for source, name in names.items():
+        spark.catalog.createTable(name, f"{data_dir.rstrip('/')}/{source}.parquet", "parquet")
+    report = session_report_from_catalog(spark, params, *names.values())
+    report.schema
+    for name in names.values():
+        spark.sql(f"DROP TABLE {name}")
+    return report
 
 
 def page_flow_conversion_of(acts: DataFrame, flow: str = "1,2,3,4,5,6,7") -> DataFrame:
     """Single-jump conversion along ``flow``: jumps a->b over views of a, per consecutive pair.
 
-    Neighbouring actions are found without a per-session window, so a session of
-    any size never lands in one task: rows get global positions in (session, time,
-    page) order from a range sort, and each row meets the row at the next position
-    through an equi-join on evenly spread position numbers.
+    Neighbouring actions are found within each minute of a session; the last page of a minute
+    then meets the first of the session's next one. A long session so spreads over many
+    tasks, and only one row per minute of it comes together.
     """
     pages = [int(p) for p in as_list(flow)]
     pairs = list(zip(pages, pages[1:]))
     timed = with_action_ts(acts).where(F.col("action_ts").isNotNull()).select("session_id", "action_ts", "page_id")
-    placed = with_positions(timed, [F.asc("session_id"), F.asc("action_ts"), F.asc("page_id")])
-    this = placed.select("pos", "session_id", "page_id")
-    following = placed.select((F.col("pos") - 1).alias("pos"), F.col("session_id").alias("_next_session"),
-                              F.col("page_id").alias("next_page"))
-    jumps = (this.join(following, "pos").where(F.col("session_id") == F.col("_next_session"))
+    minutes = timed.withColumn("minute", F.date_trunc("minute", "action_ts"))
+    in_minute = Window.partitionBy("session_id", "minute").orderBy("action_ts", "page_id")
+    within = minutes.select("page_id", F.lead("page_id").over(in_minute).alias("next_page"))
+    visit = F.struct("action_ts", "page_id")
+    ends = minutes.groupBy("session_id", "minute").agg(F.min(visit).alias("first"), F.max(visit).alias("last"))
+    between = ends.select(F.col("last.page_id").alias("page_id"), F.lead("first.page_id").over(
+        Window.partitionBy("session_id").orderBy("minute")).alias("next_page"))
+    jumps = (within.unionByName(between).where("next_page IS NOT NULL")
              .where(F.concat_ws("_", "page_id", "next_page").isin([f"{a}_{b}" for a, b in pairs]))
              .groupBy("page_id", "next_page").agg(F.count(F.lit(1)).alias("jumps")))
     views = (timed.where(F.col("page_id").isin(sorted({a for a, _ in pairs})))

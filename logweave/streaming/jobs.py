@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from logweave.functions.text import tokens
 from logweave.plans.geo import ranges
@@ -26,11 +27,20 @@ DRAIN = {"availableNow": True}
 REVENUE_METRICS = ("total", "category", "province")
 
 
-def _run(query_writer, trigger: Mapping) -> None:
-    query = query_writer.trigger(**dict(trigger)).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+def _run(trigger: Mapping, *writers: DataStreamWriter) -> None:
+    """Start all streams together and wait for them; if one fails, the others stop too."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(**dict(trigger)).start())
+        while any(query.isActive for query in queries):
+            for query in queries:
+                query.awaitTermination(1)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _paths(spark: SparkSession, label: str, root: str | None) -> tuple[str, str]:
@@ -42,8 +52,8 @@ def _paths(spark: SparkSession, label: str, root: str | None) -> tuple[str, str]
 
 def decode_to_files(records: DataFrame, out: str, checkpoint: str, trigger: Mapping = DRAIN) -> None:
     """Every record once, key and value as text, into Parquet files (exactly once via the checkpoint)."""
-    _run(records.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
+    _run(trigger, records.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
 def stream_message_decode(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -92,14 +102,14 @@ def run_batch_word_count(records: DataFrame, store: KeyValueStore, checkpoint: s
     def count(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch_word_counts(batch, interval), batch_id)
 
-    _run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count), trigger)
+    _run(trigger, records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count))
 
 
 def run_running_word_count(records: DataFrame, store: KeyValueStore, checkpoint: str,
                            trigger: Mapping = DRAIN) -> None:
     """Cumulative counts; every word is emitted after each batch (complete mode) and none expires."""
-    _run(running_word_counts(records).writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint).foreachBatch(store.upsert), trigger)
+    _run(trigger, running_word_counts(records).writeStream.outputMode("complete")
+         .option("checkpointLocation", checkpoint).foreachBatch(store.upsert))
 
 
 def stream_batch_word_count(spark: SparkSession, data_dir: str, interval: str = "5 seconds",
@@ -125,7 +135,7 @@ def stream_running_word_count(spark: SparkSession, data_dir: str, root: str | No
 def revenue_rows(parsed: DataFrame, rules: DataFrame | None, metrics: Sequence[str] = REVENUE_METRICS) -> DataFrame:
     """Each order as one (metric, key, price) row per metric, so one aggregation serves all totals.
 
-    Rules are joined as a static broadcast side, read once when the query starts.
+    Rules are joined as a static side.
     """
     located = locate_orders(parsed, rules, validate=False) if "province" in metrics else parsed
     keys = {"total": F.lit("all"), "category": F.col("category"), "province": F.col("province")}
@@ -149,17 +159,21 @@ def run_order_revenue(records: DataFrame, rules: DataFrame, store: KeyValueStore
                       trigger: Mapping = DRAIN) -> None:
     """The real-time order job: one aggregation and one checkpoint for all totals.
 
-    Range rules are validated and loaded once at start. Unparseable records go to
-    ``quarantine`` through a second query with its own checkpoint.
+    Range rules are validated and copied once at start, so later changes to their files don't
+    matter. Unparseable records go to ``quarantine`` through a second query with its own
+    checkpoint, which runs beside the first. The total is 0 until an order arrives.
     """
     if "province" in metrics:
+        rules = rules.checkpoint()
         validate_ranges(rules, "start_num", "end_num")
+    if "total" in metrics:
+        store.upsert(records.sparkSession.createDataFrame([("total", "all", 0.0)], store.schema), -1)
     totals = running_revenue(parse_orders(records), rules, metrics)
+    writers = [totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store.upsert)]
     if quarantine:
-        _run(quarantined_orders(records).writeStream.format("parquet").option("path", f"{quarantine}/rows")
-             .option("checkpointLocation", f"{quarantine}/checkpoint").outputMode("append"), trigger)
-    _run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(store.upsert), trigger)
+        writers.append(quarantined_orders(records).writeStream.format("parquet").option("path", f"{quarantine}/rows")
+                       .option("checkpointLocation", f"{quarantine}/checkpoint").outputMode("append"))
+    _run(trigger, *writers)
 
 
 def _revenue_job(spark: SparkSession, data_dir: str, label: str, metrics: Sequence[str],
@@ -199,8 +213,6 @@ def stream_revenue_by_province(spark: SparkSession, data_dir: str, root: str | N
     return store.read(spark).select(F.col("key").alias("province"), "revenue")
 
 
-
-
 # Reference SQL (DuckDB): what each stream holds once the whole queue is consumed.
 MESSAGE_DECODE_SQL = "SELECT msg_partition, msg_offset, msg_key, value FROM word_messages"
 
@@ -217,7 +229,7 @@ RUNNING_WORD_COUNT_SQL = _MESSAGE_WORDS_SQL + "SELECT word, COUNT(*) AS cnt FROM
 ORDER_REVENUE_STREAM_SQL = ORDERS_SQL + """,
 located AS (SELECT o.*, COALESCE(r.province, 'unknown') AS province
             FROM orders o LEFT JOIN ip_ranges r ON o.ip_num BETWEEN r.start_num AND r.end_num)
-SELECT 'total' AS metric, 'all' AS key, CAST(SUM(price) AS DOUBLE) AS revenue FROM located HAVING COUNT(*) > 0
+SELECT 'total' AS metric, 'all' AS key, CAST(COALESCE(SUM(price), 0) AS DOUBLE) AS revenue FROM located
 UNION ALL SELECT 'category', category, CAST(SUM(price) AS DOUBLE) FROM located GROUP BY category
 UNION ALL SELECT 'province', province, CAST(SUM(price) AS DOUBLE) FROM located GROUP BY province
 """

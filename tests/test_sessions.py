@@ -1,7 +1,7 @@
 import datetime
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Observation, Row
 
 from logweave.plans import sessions as S
 from tests.compare import assert_same_rows
@@ -104,6 +104,7 @@ def test_filter_parameters(spark):
     assert ids({"cities": "c9"}) == []
     assert ids({"keywords": "kw1"}) == ["a", "c"]
     assert ids({"category_ids": "5,7"}) == ["c"]
+    assert ids({"category_ids": "abc"}) == []
 
 
 def test_counters_come_from_the_filtering_pass(spark):
@@ -116,6 +117,18 @@ def test_counters_come_from_the_filtering_pass(spark):
     assert counters["visit_1s_3s"] == 1 and counters["step_10_30"] == 1 and counters["step_60"] == 1
 
 
+def test_caller_reads_the_counters_of_the_job(spark, sf001):
+    counters = Observation("counters")
+    assert S.session_filter_counters(spark, sf001, observation=counters).count() == counters.get["session_count"] > 0
+
+
+def test_report_leaves_the_catalog_alone(spark, sf001):
+    before = {t.name for t in spark.catalog.listTables()}
+    report = S.session_report(spark, sf001)
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert report.first()["session_count"] > 0
+
+
 def test_quantiles_are_within_rank_tolerance(spark, sf001):
     got = S.session_duration_quantiles(spark, sf001).first()
     rolled = S.session_rollup(spark, sf001).collect()

@@ -103,3 +103,13 @@ def test_stream_reads_a_table_stored_as_a_folder_and_counts_late_words(spark, tm
     assert {tuple(r) for r in jobs.stream_running_word_count(spark, str(tmp_path)).collect()} == {("a", 3), ("b", 1)}
     late = jobs.stream_batch_word_count(spark, str(tmp_path)).where("word = 'a'").collect()
     assert sorted(r["cnt"] for r in late) == [1, 2]
+
+
+def test_order_stream_sets_bad_records_aside_and_starts_from_zero(spark, tmp_path):
+    src, root, rules_path = (str(tmp_path / name) for name in ("src", "job", "rules"))
+    spark.createDataFrame([(0, 100000000, "P")], "start_num long, end_num long, province string").write.parquet(rules_path)
+    _write_batch(spark, src, "b1", [(0, 1, None, "1772313142424 1.2.3.4 pets 7 n/a", _ts("2026-03-01 00:00:01"))])
+    store = jobs.revenue_store(root + "/store")
+    jobs.run_order_revenue(_records(spark, src), spark.read.parquet(rules_path), store, root + "/checkpoint", root + "/bad")
+    assert [tuple(r) for r in store.read(spark).collect()] == [("total", "all", 0.0)]
+    assert spark.read.parquet(root + "/bad/rows").count() == 1
