@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from logweave.plans import orders
 from logweave.streaming import jobs
 from logweave.streaming.sources import QUEUE_SCHEMA, stream_records
-from logweave.streaming.store import KeyValueStore
 from tests.compare import assert_same_rows
 
 QUERIES = [
