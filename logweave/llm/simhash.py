@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
+from logweave.session import shared_folder
 from logweave.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -105,14 +106,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
     return marked.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that stay when each component keeps its document of smallest id.
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that stay when each component keeps exactly one: that of smallest id.
 
-    Rows with a null id stay. Options are those of ``near_duplicates``.
+    Of rows with the same id one stays, and a row without an id stays only if no other row of its
+    component has one. Rows are numbered in a written table, so that a task which runs again
+    makes the same choice. Further options are those of ``near_duplicates``.
     """
-    id_col = options.get("id_col", "doc_id")
-    copies = near_duplicates(docs, **options).where("doc_id > component_id").select(F.col("doc_id").alias("_copy_id"))
-    return docs.join(copies, docs[id_col] == copies["_copy_id"], "left_anti")
+    path = shared_folder(docs.sparkSession, "numbered")
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    docs.select(F.struct("*").alias("doc"), place.alias("place")).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    found = near_duplicates(numbered.select("place", F.col("doc")[text_col].alias("text")), id_col="place", **options)
+    copies = found.where("doc_id > component_id").select(F.col("doc_id.row").alias("row"))
+    return numbered.join(copies, numbered["place.row"] == copies["row"], "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,6 +183,16 @@ def test_close_pairs_and_components_match_brute_force(spark, docs):
     check_shape(simhash.near_duplicates, docs)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, docs):
+    rows = [(5, "same words here", "a"), (3, "Same words  here", "b"), (3, "same words here", "b"), (None, "same words here", "c"),
+            (None, "nobody named this", "d"), (None, "nobody named this", "d"), (8, None, "e"), (9, "", "f"), (1, prose(90), "g")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, place string")
+    kept = simhash.without_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted((r["doc_id"] or 0, r["place"]) for r in kept.collect()) == [(0, "d"), (1, "g"), (3, "b"), (8, "e")]
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, (rng.normal(size=8) if i % 3 else np.ones(8) / 3).astype("float32").tolist()) for i in range(300)]
