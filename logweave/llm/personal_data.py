@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.staging import staged
 from logweave.llm.votes import VoteModel, fit_votes, vote
 from logweave.llm.words import let
 from logweave.sources.tables import read_table
@@ -159,10 +160,9 @@ def redact(text: Column, spans: Column) -> Column:
 
 def redacted_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with personal data in their texts replaced. Null texts stay null."""
-    spans = candidates(F.coalesce(text_col, F.lit("")))
-    classifier = fit_classifier(docs.select(spans.alias("spans")).where(F.size("spans") > 0).checkpoint())
-    clean = let(let(spans, lambda found: accepted(found, classifier)), lambda kept: redact(F.col(text_col), kept))
-    return docs.withColumn(text_col, clean)
+    found = staged(docs.select(F.struct("*").alias("doc"), candidates(F.coalesce(text_col, F.lit(""))).alias("spans")), "spans")
+    clean = let(accepted(F.col("spans"), fit_classifier(found)), lambda kept: redact(F.col("doc")[text_col], kept))
+    return found.select(*(clean.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def _places(spans: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.staging import staged
 from logweave.llm.votes import VoteModel, fit_votes, vote
 from logweave.llm.words import NOT_SPACE, let, split_words
 from logweave.sources.tables import read_table
@@ -105,9 +106,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with their columns."""
-    measured = measures(F.col(text_col))
-    model = fit_rules(docs.select(measured.alias("m")).checkpoint())
-    return docs.where(let(measured, lambda m: verdict(m, model)[1]))
+    measured = staged(docs.select(F.struct("*").alias("doc"), measures(F.col(text_col)).alias("m")), "measured")
+    return measured.where(verdict(F.col("m"), fit_rules(measured))[1]).select("doc.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

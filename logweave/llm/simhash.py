@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.session import shared_folder
+from logweave.llm.staging import staged
 from logweave.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -113,10 +113,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     component has one. Rows are numbered in a written table, so that a task which runs again
     makes the same choice. Further options are those of ``near_duplicates``.
     """
-    path = shared_folder(docs.sparkSession, "numbered")
     place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
-    docs.select(F.struct("*").alias("doc"), place.alias("place")).write.parquet(path)
-    numbered = docs.sparkSession.read.parquet(path)
+    numbered = staged(docs.select(F.struct("*").alias("doc"), place.alias("place")), "numbered")
     found = near_duplicates(numbered.select("place", F.col("doc")[text_col].alias("text")), id_col="place", **options)
     copies = found.where("doc_id > component_id").select(F.col("doc_id.row").alias("row"))
     return numbered.join(copies, numbered["place.row"] == copies["row"], "left_anti").select("doc.*")

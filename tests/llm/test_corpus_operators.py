@@ -120,6 +120,8 @@ def test_quality_measures_and_verdicts(spark, docs):
     good = [(200 + i, f"{prose(20, i)} {prose(20, i + 50)} {prose(30, i + 90)}") for i in range(80)]
     judged = quality_rules.judge_quality(spark.createDataFrame(junk + good, "doc_id long, text string")).collect()
     assert all(r["kept"] == (r["doc_id"] >= 200) for r in judged)
+    stay = quality_rules.good_documents(spark.createDataFrame([(*r, "x") for r in junk + good], "doc_id long, text string, m string"))
+    assert stay.columns == ["doc_id", "text", "m"] and sorted(r["doc_id"] for r in stay.collect()) == [i for i, _ in good]
     for r in quality_rules.judge_quality(docs).where("doc_id IS NOT NULL").collect():
         words = (TEXTS[r["doc_id"]] or "").encode().split()
         threes = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
