@@ -97,7 +97,7 @@ def run_batch_word_count(records: DataFrame, store: KeyValueStore, checkpoint: s
     """Runs the per-batch word count into ``store`` until the trigger ends.
 
     Each micro-batch stores the counts of its own messages, however late they are; reading the
-    store adds them up. No state is kept, and a replayed batch replaces its own counts.
+    store adds them up. No state is kept, and a replayed batch changes nothing.
     """
     def count(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch_word_counts(batch, interval), batch_id)
@@ -107,9 +107,12 @@ def run_batch_word_count(records: DataFrame, store: KeyValueStore, checkpoint: s
 
 def run_running_word_count(records: DataFrame, store: KeyValueStore, checkpoint: str,
                            trigger: Mapping = DRAIN) -> None:
-    """Cumulative counts; every word is emitted after each batch (complete mode) and none expires."""
+    """Cumulative counts; every word is emitted after each batch (complete mode) and none expires.
+
+    Each batch's counts replace the ones before, so the store holds the vocabulary twice at most.
+    """
     _run(trigger, running_word_counts(records).writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint).foreachBatch(store.upsert))
+         .option("checkpointLocation", checkpoint).foreachBatch(store.replace))
 
 
 def stream_batch_word_count(spark: SparkSession, data_dir: str, interval: str = "5 seconds",

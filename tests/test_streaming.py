@@ -1,11 +1,13 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logweave.plans import orders
 from logweave.streaming import jobs
 from logweave.streaming.sources import QUEUE_SCHEMA, stream_records
+from logweave.streaming.store import KeyValueStore
 from tests.compare import assert_same_rows
 
 QUERIES = [
@@ -75,7 +77,80 @@ def test_replayed_batch_does_not_double_count(spark, tmp_path):
     store.upsert(spark.createDataFrame([("total", "all", 7.5)], "metric string, key string, revenue double"), 1)
     store.upsert(spark.createDataFrame([], "metric string, key string, revenue double"), 2)
     assert [tuple(r) for r in store.read(spark).collect()] == [("total", "all", 7.5)]
-    assert not os.path.exists(str(tmp_path / "store" / "batch_id=2"))
+    assert store.manifest(spark)["last_batch"] == 1
+
+
+def _totals(spark, rows):
+    return spark.createDataFrame(rows, "metric string, key string, revenue double")
+
+
+def test_long_stream_keeps_few_folders_and_every_value(spark, tmp_path):
+    path, want = str(tmp_path / "store"), {}
+    for run in range(2):
+        store = KeyValueStore(path, ["metric", "key"], ["revenue"], "metric string, key string, revenue double", merge_every=4)
+        for batch in range(run * 14, run * 14 + 14):
+            rows = [("category", f"k{batch % 5}", float(batch)), ("category", f"only{batch}", 1.0)]
+            want.update({key: value for _, key, value in rows})
+            store.upsert(_totals(spark, rows), batch)
+            store.upsert(_totals(spark, [("category", "k0", -1.0)]), batch)
+            assert len(store.manifest(spark)["recent"]) < 4
+    assert {r["key"]: r["revenue"] for r in store.read(spark).collect()} == want
+    # Two generations of each run: a base and at most four batches, with their manifests.
+    assert len(os.listdir(path)) < 2 * 2 * 2 * 5 + 10
+
+
+def test_summed_store_adds_each_batch_once_across_merges(spark, tmp_path):
+    store = KeyValueStore(str(tmp_path / "store"), ["metric", "key"], ["revenue"], "metric string, key string, revenue double",
+                          summed=True, merge_every=3)
+    for batch in range(8):
+        for _ in range(2):
+            store.upsert(_totals(spark, [("total", "all", 2.0), ("batch", str(batch), 1.0)]), batch)
+    got = {r["key"]: r["revenue"] for r in store.read(spark).collect()}
+    assert got == {"all": 16.0, **{str(b): 1.0 for b in range(8)}}
+
+
+def test_snapshots_replace_each_other_and_one_stays_for_recovery(spark, tmp_path):
+    store = jobs.word_count_store(str(tmp_path / "store"))
+    for batch in range(5):
+        store.replace(spark.createDataFrame([(f"w{i}", batch) for i in range(batch + 1)], "word string, cnt long"), batch)
+    assert sorted(tuple(r) for r in store.read(spark).collect()) == [(f"w{i}", 4) for i in range(5)]
+    assert sum(name.startswith("base") for name in os.listdir(tmp_path / "store")) == 2
+
+
+def test_crash_before_the_manifest_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
+    store = jobs.revenue_store(str(tmp_path / "store"))
+    store.upsert(_totals(spark, [("total", "all", 5.0)]), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_switch", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.upsert(_totals(spark, [("total", "all", 7.5)]), 1)
+    restarted = jobs.revenue_store(str(tmp_path / "store"))
+    assert restarted.read(spark).first()["revenue"] == 5.0
+    restarted.upsert(_totals(spark, [("total", "all", 7.5)]), 1)
+    assert restarted.read(spark).first()["revenue"] == 7.5
+
+
+@pytest.mark.parametrize("after_output", [False, True])
+def test_stream_killed_within_a_batch_counts_every_order_once(spark, tmp_path, after_output):
+    src, root = str(tmp_path / "src"), str(tmp_path / "job")
+    rules = spark.createDataFrame([(0, 100000000, "P")], "start_num long, end_num long, province string")
+    for n in range(4):
+        _write_batch(spark, src, f"b{n}", [(0, n, None, "1772313142424 1.2.3.4 pets 7 1.50", _ts(f"2026-03-01 00:00:0{n}"))])
+
+    class Killed(KeyValueStore):
+        def upsert(self, batch, batch_id):
+            if batch_id == 2 and not after_output:
+                raise RuntimeError("killed")
+            super().upsert(batch, batch_id)
+            if batch_id == 2:
+                raise RuntimeError("killed")
+
+    whole = jobs.revenue_store(root + "/store")
+    killed = Killed(whole.path, whole.keys, whole.values, whole.schema)
+    with pytest.raises(StreamingQueryException, match="killed"):
+        jobs.run_order_revenue(_records(spark, src), rules, killed, root + "/checkpoint")
+    jobs.run_order_revenue(_records(spark, src), rules, whole, root + "/checkpoint")
+    assert {tuple(r) for r in whole.read(spark).collect()} == {("total", "all", 6.0), ("category", "pets", 6.0), ("province", "P", 6.0)}
 
 
 def test_revenue_stream_survives_restart(spark, tmp_path, sf001):
