@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, NumericType
+from pyspark.sql.types import DoubleType, LongType, NumericType
 
 from logweave.operators.aggregates import geometric_mean
 from logweave.operators.joins import bounded_broadcast
@@ -71,46 +71,52 @@ def geometric_mean_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("fv").alias("n"), geometric_mean("fv").alias("geo_mean"))
 
 
+def merge_buffers(x: pd.Series) -> dict:
+    """Buffers of values merged into one: how many, the sum of their logarithms, zeros and negatives.
+
+    ``x`` holds such buffers, or the values themselves.
+    """
+    if len(x) and isinstance(x.iloc[0], dict):
+        return pd.DataFrame(list(x)).sum().to_dict()
+    values = x.dropna().to_numpy(dtype="float64")
+    return {"n": len(values), "log_sum": np.log(values[values > 0]).sum(), "zeros": (values == 0).sum(), "negatives": (values < 0).sum()}
+
+
 @pandas_udf(DoubleType())
 def geo_mean_udf(x: pd.Series) -> float:
-    """Geometric mean of one group's values for SQL callers, with the same NULL, negative and zero rules."""
-    values = x.dropna().to_numpy(dtype="float64")
-    if len(values) == 0 or (values < 0).any():
+    """Geometric mean for SQL callers, with the NULL, negative and zero rules of ``geometric_mean``."""
+    buffer = merge_buffers(x)
+    if buffer["n"] == 0 or buffer["negatives"] > 0:
         return None
-    if (values == 0).any():
-        return 0.0
-    return float(np.exp(np.log(values).mean()))
+    return 0.0 if buffer["zeros"] > 0 else float(np.exp(buffer["log_sum"] / buffer["n"]))
+
+
+@pandas_udf(LongType())
+def geo_count_udf(x: pd.Series) -> int:
+    """How many values ``geo_mean`` takes in: built-in counts can't stand beside it in one GROUP BY."""
+    return int(merge_buffers(x)["n"])
 
 
-# The grouped SQL over ``people`` with the registered ``geo_mean``. A pandas
-# aggregate sees a group whole in one task, so each nation is first split into
-# pieces of 100,000 ids; the pieces' means combine exactly, as
-# exp(sum(n_i * ln g_i) / sum(n_i)), with a negative piece (NULL mean over values)
-# making the whole NULL and a zero piece making it 0. A pandas aggregate also
-# cannot share a GROUP BY with built-in aggregates, so counts are their own step.
+# Grouped SQL over ``people`` in two phases. Each scan task first folds its rows into one buffer per
+# nation; only buffers are shuffled, and the aggregates merge those of a nation.
 GEOMETRIC_MEAN_SPARK_SQL = """
-WITH pieces AS (
-  SELECT c.nation, c.n, g.gm
-  FROM (SELECT nation, id DIV 100000 AS piece, COUNT(fv) AS n FROM people GROUP BY nation, id DIV 100000) c
-  JOIN (SELECT nation, id DIV 100000 AS piece, geo_mean(fv) AS gm FROM people GROUP BY nation, id DIV 100000) g
-    ON c.nation <=> g.nation AND c.piece <=> g.piece)
-SELECT nation, SUM(n) AS n,
-  CASE WHEN COUNT_IF(n > 0 AND gm IS NULL) > 0 THEN NULL
-       WHEN COUNT_IF(n > 0 AND gm = 0) > 0 THEN 0.0
-       WHEN SUM(n) = 0 THEN NULL
-       ELSE exp(SUM(CASE WHEN n > 0 THEN n * ln(gm) ELSE 0 END) / SUM(n)) END AS geo_mean
-FROM pieces GROUP BY nation
+SELECT nation, geo_mean_count(buffer) AS n, geo_mean(buffer) AS geo_mean
+FROM (SELECT nation, named_struct(
+        'n', COUNT(fv), 'log_sum', COALESCE(SUM(CASE WHEN fv > 0 THEN ln(fv) END), 0.0D),
+        'zeros', COUNT_IF(fv = 0), 'negatives', COUNT_IF(fv < 0)) AS buffer
+      FROM people GROUP BY nation, spark_partition_id())
+GROUP BY nation
 """
 
 
 def register_geo_mean(spark: SparkSession, name: str = "geo_mean") -> None:
-    """Make ``geo_mean(x)`` callable as an aggregate in SQL text.
+    """Make ``geo_mean(x)`` and ``geo_mean_count(x)`` callable as aggregates in SQL text.
 
-    A grouped pandas aggregate sees each group whole in one task, so SQL over
-    large groups should split them as ``GEOMETRIC_MEAN_SPARK_SQL`` does; the
-    DataFrame form ``geometric_mean`` aggregates partially without that.
+    ``x`` may be a number column. Spark then brings all values of a group to one task, so SQL over
+    large groups should fold them into buffers first, as ``GEOMETRIC_MEAN_SPARK_SQL`` does.
     """
     spark.udf.register(name, geo_mean_udf)
+    spark.udf.register(f"{name}_count", geo_count_udf)
 
 
 def geometric_mean_sql(spark: SparkSession, data_dir: str) -> DataFrame:

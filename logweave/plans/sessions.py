@@ -207,11 +207,16 @@ def session_filter_counters(spark: SparkSession, data_dir: str, params: Mapping
 
 SHOP_TABLES = {"user_visit_action": "visit_actions", "user_info": "app_users", "product_info": "products"}
 
+# The clickstream has a folder per load date, and lies in buckets by session for the rollup. Users
+# lie in buckets by id for the join.
+TABLE_LAYOUT = {"visit_actions": {"partition_by": ["date"], "bucket_by": "session_id"}, "app_users": {"bucket_by": "user_id"}}
 
-def load_shop_tables(spark: SparkSession, data_dir: str, names: Mapping[str, str] = SHOP_TABLES) -> DataFrame:
+
+def load_shop_tables(spark: SparkSession, data_dir: str, names: Mapping[str, str] = SHOP_TABLES, buckets: int = 8) -> DataFrame:
     """Drop and recreate the catalog tables the session jobs read; rows are copied unchanged."""
     for table, source in names.items():
-        sink_table(read_table(spark, data_dir, source), table, shared_folder(spark, f"catalog-{table}"))
+        sink_table(read_table(spark, data_dir, source), table, shared_folder(spark, f"catalog-{table}"),
+                   buckets=buckets, **TABLE_LAYOUT.get(source, {}))
     counts = [spark.table(t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in names]
     out = counts[0]
@@ -227,13 +232,23 @@ def shop_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_report_from_catalog(spark: SparkSession, params: Mapping, actions_table: str = "user_visit_action",
                                 users_table: str = "user_info") -> DataFrame:
-    """The session job: date range from the catalog, rollup, user join, filter, shares in one pass."""
+    """The session job: date range from the catalog, rollup, user join, filter, shares in one pass.
+
+    Over tables written by ``load_shop_tables`` only the folders of the date range are read, and the
+    clickstream is rolled up where it lies, without a shuffle.
+    """
     pin_utc(spark)
     acts = scan_table(spark, actions_table, params["start_date"], params["end_date"])
     sessions = join_users(session_rollup_of(acts), spark.table(users_table))
     return session_ratios_of(filter_sessions(sessions, params))
 
 
+def session_report_catalog(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED_TASK) -> DataFrame:
+    """Loads the shop tables into the catalog and runs the session job on them, as a nightly run does."""
+    load_shop_tables(spark, data_dir)
+    return session_report_from_catalog(spark, params)
+
+
 def session_report(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED_TASK) -> DataFrame:
     """The session job over a data folder: bucket shares for the task parameters.
 
@@ -241,12 +256,14 @@ def session_report(spark: SparkSession, data_dir: str, params: Mapping = SHIPPED
     is copied and existing tables stay as they are. The names go once the report is planned.
     """
     names = {source: f"{source}_{uuid.uuid4().hex}" for source in ("visit_actions", "app_users")}
-    for source, name in names.items():
-        spark.catalog.createTable(name, f"{data_dir.rstrip('/')}/{source}.parquet", "parquet")
-    report = session_report_from_catalog(spark, params, *names.values())
-    report.schema
-    for name in names.values():
-        spark.sql(f"DROP TABLE {name}")
+    try:
+        for source, name in names.items():
+            spark.catalog.createTable(name, f"{data_dir.rstrip('/')}/{source}.parquet", "parquet")
+        report = session_report_from_catalog(spark, params, *names.values())
+        report.schema
+    finally:
+        for name in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
     return report
 
 
@@ -338,8 +355,13 @@ def search_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_status_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products with the integer ``product_status`` read from their JSON extra info."""
-    raw = F.get_json_object("extend_info", "$.product_status")
+    """Products with the integer ``product_status`` read from their JSON extra info.
+
+    It is NULL unless the whole text is one JSON object.
+    """
+    # JSON readers stop after the first value; within brackets, anything after it is an error.
+    listed = F.from_json(F.concat(F.lit("["), "extend_info", F.lit("]")), "array<map<string,string>>")
+    raw = F.when(F.size(listed) == 1, F.get(listed, 0)["product_status"])
     status = F.when(F.trim(raw).rlike(r"^[+-]?[0-9]+\z"), F.trim(raw).try_cast("int"))
     return read_table(spark, data_dir, "products").select("product_id", "product_name", status.alias("product_status"))
 

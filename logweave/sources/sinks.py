@@ -54,15 +54,26 @@ def sink_text(df: DataFrame, path: str, sep: str = ",", wrap: tuple[str, str] |
     out.write.mode("overwrite").text(path)
 
 
-def sink_table(df: DataFrame, name: str, location: str | None = None) -> None:
+def sink_table(df: DataFrame, name: str, location: str | None = None, partition_by: Sequence[str] = (),
+               bucket_by: str | None = None, buckets: int = 8) -> None:
     """Drop and recreate a catalog table with exactly these rows.
 
     With ``location`` the table's files live there (an external table). A fresh
     location per load avoids clashing with files a catalog without a persistent
     metastore has forgotten about.
+
+    ``partition_by`` gives each of its values a folder, so that filters on it skip the others; the
+    column comes last in the table. ``bucket_by`` deals rows into ``buckets`` by that column and sorts
+    them by it, so that later grouping and joining on it needs no shuffle. Rows are shuffled into their buckets once
+    before writing, which leaves one file for each folder and bucket. Choose ``buckets`` so that such
+    a file has about 100 MB or more.
     """
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite")
+    writer = (df.repartition(buckets, bucket_by) if bucket_by else df).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(name)

@@ -24,10 +24,15 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, name: str, start_date: str | None = None,
                end_date: str | None = None, date_col: str = "date") -> DataFrame:
-    """A catalog table, whole or for an inclusive date range (pushed into the scan)."""
+    """A catalog table, whole or for an inclusive date range; either end may be left open.
+
+    The range is pushed into the scan, and prunes folders of a table partitioned by ``date_col``.
+    """
     df = spark.table(name)
-    if start_date is not None and end_date is not None:
-        df = df.where(F.col(date_col).between(F.lit(start_date), F.lit(end_date)))
+    if start_date is not None:
+        df = df.where(F.col(date_col) >= start_date)
+    if end_date is not None:
+        df = df.where(F.col(date_col) <= end_date)
     return df
 
 

@@ -108,7 +108,8 @@ def test_geometric_mean_edges(spark):
     via_sql = {r.nation: (r.n, r.geo_mean) for r in spark.sql(people.GEOMETRIC_MEAN_SPARK_SQL).collect()}
     via_df = {r.nation: (r.n, r.g) for r in df.groupBy("nation").agg(
         F.count("fv").alias("n"), people.geometric_mean("fv").alias("g")).collect()}
-    for got in (via_sql, via_df):
+    plain = {r[0]: (r[1], r[2]) for r in spark.sql("SELECT nation, geo_mean_count(fv), geo_mean(fv) FROM people GROUP BY nation").collect()}
+    for got in (via_sql, via_df, plain):
         assert round(got["big"][1], 6) == 64.204572
         assert got["a"] == (2, pytest.approx(4.0)) and got["z"] == (2, 0.0)
         assert got["n"] == (2, None) and got["e"] == (0, None)

@@ -20,6 +20,7 @@ QUERIES = [
     (S.session_filter_counters, S.SESSION_FILTER_SQL),
     (S.session_report, S.SESSION_REPORT_SQL),
     (S.shop_tables_load, S.SHOP_TABLES_LOAD_SQL),
+    (S.session_report_catalog, S.SESSION_REPORT_SQL),
     (S.page_flow_conversion, S.PAGE_FLOW_CONVERSION_SQL),
     (S.top_categories, S.TOP_CATEGORIES_SQL),
     (S.hourly_action_counts, S.HOURLY_ACTION_COUNTS_SQL),
