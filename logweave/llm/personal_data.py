@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.staging import staged
 from logweave.llm.votes import VoteModel, fit_votes, vote
-from logweave.llm.words import let
+from logweave.llm.words import chunks, let, running
 from logweave.sources.tables import read_table
 
 # What a start behind other characters of the same class could match, the first of them matches
@@ -37,20 +37,28 @@ ABOUT_THINGS = r"(?i)(?:version|isbn|order|invoice|part|serial|build|ref|item|mo
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """(start, end, match) of all matches, in characters; what lies between them gives the places."""
-    def placed(found: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.slice(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("match"))), 1, 0).alias("out"))
+    """(start, end, match, before) of all matches, in characters.
 
-        def step(done: Column, pair: Column) -> Column:
-            begin = done["at"] + F.length(pair["gap"])
-            end = begin + F.length(pair["match"])
-            return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(
-                begin.alias("start"), end.alias("end"), pair["match"].alias("match")))).alias("out"))
+    What lies between matches gives the places. ``before`` is the end of what stands before a match,
+    back to the match before its predecessor at most.
+    """
+    def tail(part: Column) -> Column:
+        return F.right(part, F.lit(CONTEXT_CHARS))
+
+    def placed(pairs: Column) -> Column:
+        def place(pair: Column, i: Column, ends: Column) -> Column:
+            last, end = F.get(pairs, i - 1), F.get(ends, i)
+            before = F.concat(F.coalesce(F.concat(tail(last["gap"]), last["match"]), F.lit("")), tail(pair["gap"]))
+            return F.struct((end - F.length(pair["match"])).alias("start"), end.alias("end"), pair["match"].alias("match"), tail(before).alias("before"))
 
-        pairs = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda done: done["out"])).otherwise(start["out"])
+        lengths = F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["match"]))
+        return let(running(lengths, lambda a, b: a + b), lambda ends: F.transform(pairs, lambda pair, i: place(pair, i, ends)))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    def paired(found: Column) -> Column:
+        gaps = F.when(F.size(found) > 0, F.slice(F.split(text, pattern), F.lit(1), F.size(found))).otherwise(F.array().cast("array<string>"))
+        return let(F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))), placed)
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), paired)
 
 
 def _digits(match: Column) -> Column:
@@ -83,11 +91,10 @@ def candidates(text: Column) -> Column:
             "national_phone": lambda: (match.rlike(r"^\("), digits.rlike("^[2-9]")),
             "id_number": lambda: (~digits.rlike("^(000|666|9)|^...00|0000$"), F.lit(None).cast("boolean")),
         }[KINDS[kind]]()
-        before = F.substring(text, F.greatest(F.lit(1), found["start"] - CONTEXT_CHARS + 1), F.least(found["start"], F.lit(CONTEXT_CHARS)))
         sure = valid if kind < len(BASE_KINDS) else F.lit(False)
         return F.struct(F.lit(kind).alias("kind"), found["start"].alias("start"), found["end"].alias("end"), sure.alias("sure"),
                         vote(valid, ~valid).alias("format"), vote(listed, ~listed).alias("list"),
-                        vote(before.rlike(ABOUT_PEOPLE), before.rlike(ABOUT_THINGS)).alias("context"))
+                        vote(found["before"].rlike(ABOUT_PEOPLE), found["before"].rlike(ABOUT_THINGS)).alias("context"))
 
     def of_kind(kind: int, pattern: str) -> Column:
         return F.transform(_matches(text, pattern), lambda found: labelled(kind, found))
@@ -125,11 +132,18 @@ def fit_classifier(found: DataFrame) -> SpanClassifier:
 
 
 def accepted(spans: Column, classifier: SpanClassifier) -> Column:
-    """The spans that count as personal data, by start and kind. Weaker ones inside sure ones go."""
-    sure = F.filter(spans, lambda s: s["sure"])
-    kept = F.filter(spans, lambda s: s["sure"] | (classifier.accepts(s) & ~F.exists(
-        sure, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))))
-    return F.array_sort(F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
+    """The spans that count as personal data, by start and kind. Weaker ones that overlap sure ones go."""
+    far = F.lit((1 << 31) - 1)
+
+    def kept(ordered: Column) -> Column:
+        # The farthest end of a sure span so far, and the nearest start of one still to come.
+        ends = running(F.transform(ordered, lambda s: F.when(s["sure"], s["end"]).otherwise(0)), F.greatest)
+        starts = running(F.transform(F.reverse(ordered), lambda s: F.when(s["sure"], s["start"]).otherwise(far)), F.least)
+        return let(F.struct(ends.alias("ends"), F.reverse(starts).alias("starts")), lambda around: F.filter(ordered, lambda s, i: s["sure"] | (
+            (F.get(around["ends"], i) <= s["start"]) & (F.get(around["starts"], i) >= s["end"]))))
+
+    likely = F.transform(F.filter(spans, classifier.accepts), lambda s: F.struct(*(s[name].alias(name) for name in ("start", "kind", "end", "sure"))))
+    return F.transform(let(F.array_sort(likely), kept), lambda s: F.struct(*(s[name].alias(name) for name in ("start", "kind", "end"))))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,16 +160,24 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in angle brackets."""
+    """``text`` with each span replaced by its kind in angle brackets; ``spans`` go by start.
+
+    A span that starts within an earlier one disappears with it.
+    """
     names = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
 
-    def step(done: Column, s: Column) -> Column:
-        new = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.get(names, s["kind"]))
-        return F.struct(F.when(s["start"] >= done["at"], new).otherwise(done["out"]).alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
+    def rewritten(cuts: Column) -> Column:
+        # A chunk's part of the text is cut out first, since reaching a place takes a walk from the start.
+        begin, end = cuts[0]["after"], F.element_at(cuts, -1)["start"]
+        return let(F.substring(text, begin + 1, F.greatest(end - begin, F.lit(0))), lambda part: F.array_join(F.transform(cuts, lambda cut: F.when(
+            cut["start"] >= cut["after"], F.concat(F.substring(part, cut["after"] - begin + 1, cut["start"] - cut["after"]), F.get(names, cut["kind"])))
+            .otherwise("")), ""))
+
+    def cut(ends: Column) -> Column:
+        cuts = F.transform(spans, lambda s, i: F.struct(F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("after"), s["start"].alias("start"), s["kind"].alias("kind")))
+        return F.concat(F.array_join(F.transform(chunks(cuts), rewritten), ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
 
-    cut = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step,
-                      lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+    return F.when(F.size(spans) > 0, let(running(F.transform(spans, lambda s: s["end"]), F.greatest), cut)).otherwise(text)
 
 
 def redacted_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -268,9 +268,11 @@ class Scanner:
                     match = value[1:] if value[:1] in (b'"', b"'") else value
                 if len(match) >= rule.shortest:
                     out.append((start, k, end))
-        ascii_only = len(data) == len(text)
-        place = (lambda i: i) if ascii_only else (lambda i: len(data[:i].decode()))
-        return [(self.rules[k].kind, place(start), place(end)) for start, k, end in sorted(out)]
+        at, characters, places = 0, 0, {}
+        for i in sorted({i for start, _, end in out for i in (start, end)}):
+            characters += len(data[at:i].decode())
+            at, places[i] = i, characters
+        return [(self.rules[k].kind, places[start], places[end]) for start, k, end in sorted(out)]
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

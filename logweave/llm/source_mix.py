@@ -19,7 +19,8 @@ from logweave.operators.ranking import with_positions
 from logweave.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
-# Words a block holds. A source's total is exact to about half a block per shard.
+# Words a block holds, or fewer in shards with small shares. A source's total is exact to about half
+# a block per shard.
 BLOCK = 16
 # Words of one source that share a shard: the most that one task has to order together.
 SHARD_WORDS = 200_000
@@ -46,22 +47,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
 
 
 def block_quotas(groups: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Apportion each shard's blocks: (shard, pos, part, share) in words to (pos, part, quota) in blocks.
+    """Apportion each shard's blocks: (shard, pos, part, share) to (pos, part, quota), all in words.
 
-    A shard has as many blocks as its shares hold together. The block number k of a group has the
+    Blocks of a shard are equal: ``block`` words, or half its smallest share if that is less, but at
+    least one word. A shard has as many blocks as its shares hold together. The block number k of a group has the
     quotient share / (2k - 1), and the highest quotients win. Only blocks near the end of a group's
     proportional part can be in doubt, so only those are ranked.
     """
     shard = Window.partitionBy("shard")
     spread = F.col("share") / F.col("total") * (F.col("n") + 1) / 2 + 0.5
     bounds = (groups.where("share > 0").withColumn("total", F.sum("share").over(shard)).withColumn("n", F.count(F.lit(1)).over(shard))
-              .withColumn("sure", F.greatest(F.lit(0), F.floor(F.col("share") / block - spread)))
-              .withColumn("last", F.ceil(F.col("share") / block + spread))
-              .withColumn("open", F.round(F.col("total") / block) - F.sum("sure").over(shard)))
+              .withColumn("block", F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.min("share").over(shard) / 2))))
+              .withColumn("sure", F.greatest(F.lit(0), F.floor(F.col("share") / F.col("block") - spread)))
+              .withColumn("last", F.ceil(F.col("share") / F.col("block") + spread))
+              .withColumn("open", F.round(F.col("total") / F.col("block")) - F.sum("sure").over(shard)))
     ranked = (bounds.withColumn("k", F.explode(F.sequence(F.col("sure") + 1, F.col("last"))))
               .withColumn("rank", F.row_number().over(shard.orderBy((F.col("share") / (2 * F.col("k") - 1)).desc(), "pos", "part", "k"))))
     return ranked.groupBy("pos", "part").agg(
-        (F.first("sure") + F.count(F.when(F.col("rank") <= F.col("open"), 1))).alias("quota"))
+        (F.first("block") * (F.first("sure") + F.count(F.when(F.col("rank") <= F.col("open"), 1)))).alias("quota"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = 3, block: int = BLOCK,
@@ -99,7 +102,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
     placed = (dealt(rows if carry else sized).withColumn("words", F.sum("size").over(group))
               .withColumn("before", F.sum("size").over(group.orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
                           - F.col("size")))
-    wanted = F.least(F.coalesce(F.col("quota"), F.lit(0)) * block, most * F.col("words"))
+    wanted = F.least(F.coalesce(F.col("quota"), F.lit(0)), most * F.col("words"))
     taken = (F.floor(wanted / F.col("words")) * F.col("size")
              + F.greatest(F.lit(0), F.least(F.col("size"), wanted % F.col("words") - F.col("before"))))
     return (placed.join(block_quotas(groups, block), ["pos", "part"], "left")

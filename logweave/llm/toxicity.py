@@ -87,7 +87,11 @@ class Lexicon:
                 excused.append((start, end))
             else:  # a word counts once, by its strongest entry
                 words[start] = max(weight, words.get(start, 0.0))
-        total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in excused))
+        total, reach, excused = 0.0, 0, sorted(excused, reverse=True)
+        for at in sorted(words):
+            while excused and excused[-1][0] <= at:
+                reach = max(reach, excused.pop()[1])
+            total += words[at] if at >= reach else 0.0
         return total / math.sqrt(folded.count(" ") - 1)
 
     def score(self, text: str) -> float:

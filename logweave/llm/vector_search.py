@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.session import shared_folder
 from logweave.sources.tables import read_table
 
 # Queries that are scored together: their vectors are what every task receives.
@@ -22,6 +23,7 @@ QUERY_BLOCK = 8192
 BINS = 256
 # Candidates scored at a time: bounds a task's matrix of scores.
 CANDIDATES = 256
+FOUND = "query_id long, vec_id long, score long"
 
 
 def whole_numbers(vectors: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
@@ -120,15 +122,16 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, scale: int = 64, id
 
     Components become whole numbers, floor(scale * x), so scores are exact and ties real; they go
     to the smaller id. A query is never its own candidate. With fewer candidates than ``k``, all are
-    returned. Ids must be whole numbers and unique among queries.
+    returned. Ids must be whole numbers. Rows of ``queries`` with the same id are one query; if their
+    vectors differ, the one that sorts first is searched.
 
     Vectors that are null or hold null or non-finite components, and rows with a null id, take no
     part. Vectors of unequal length are compared as if the shorter ended in zeros. Repeated
-    candidates each count. Empty tables give an empty result, and other columns are ignored.
+    candidates each count and take a rank each, but copies of a query are not its candidates. Empty tables give an empty result, and other columns are ignored.
     """
     spark = candidates.sparkSession
     pool = whole_numbers(candidates, scale, id_col, vector_col).checkpoint()
-    asked = whole_numbers(queries, scale, id_col, vector_col).withColumn(
+    asked = whole_numbers(queries, scale, id_col, vector_col).groupBy("vec_id").agg(F.min("v").alias("v")).withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() * 5 // (query_block * 4)))))).checkpoint()
 
     def longest(table: DataFrame) -> int:
@@ -136,7 +139,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, scale: int = 64, id
         return int(table.agg(F.max(norm)).first()[0] or 0) + 1
 
     reach = longest(pool) * longest(asked)
-    found = None
+    folder = shared_folder(spark, "nearest")
+    spark.createDataFrame([], FOUND).write.parquet(f"{folder}/block=-1")
     for number in sorted(r["block"] for r in asked.select("block").distinct().collect()):
         block = _Block(asked.where(F.col("block") == number).select("vec_id", "v").orderBy("vec_id").collect(), k, reach)
         while block.step:
@@ -144,10 +148,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, scale: int = 64, id
             bins = pool.mapInArrow(lambda batches, b=shared: b.value.histogram(batches), "query int, level int, n long")
             block.refine(bins.groupBy("query", "level").agg(F.sum("n").alias("n")))
         shared = spark.sparkContext.broadcast(block)
-        best = pool.mapInArrow(lambda batches, b=shared: b.value.select(batches), "query_id long, vec_id long, score long")
-        found = best if found is None else found.unionByName(best)
-    if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        pool.mapInArrow(lambda batches, b=shared: b.value.select(batches), FOUND).write.parquet(f"{folder}/block={number}")
+        shared.unpersist()
+    found = spark.read.schema(FOUND).parquet(folder)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -2,8 +2,8 @@
 
 Each rule votes 1 (true), 0 (false) or null (no opinion). Expectation-maximisation estimates
 how often each rule is right on true and on false cases, from their agreement alone. A case's
-probability then weighs every vote by its rule's reliability. Everything runs as DataFrame
-aggregates; after the first, they read one row per pattern of votes.
+probability then weighs every vote by its rule's reliability. One aggregate counts the cases of each
+pattern of votes, at most three to the power of the number of rules; the estimation only needs those counts.
 """
 
 from __future__ import annotations
@@ -31,6 +31,14 @@ class VoteModel:
                      .when(vote == 0, F.lit(math.log((1 - hit) / reject))).otherwise(F.lit(0.0)))
         return 1 / (1 + F.exp(-odds))
 
+    def share_true(self, pattern: Sequence[int | None]) -> float:
+        """``probability`` of one pattern of votes."""
+        odds = math.log(self.prior / (1 - self.prior))
+        for vote, hit, reject in zip(pattern, self.hits, self.rejects):
+            if vote is not None:
+                odds += math.log(hit / (1 - reject)) if vote else math.log((1 - hit) / reject)
+        return 1 / (1 + math.exp(-odds))
+
 
 def fit_votes(cases: DataFrame, votes: Sequence[str], start: VoteModel | None = None, rounds: int = 12,
               tolerance: float = 1e-3, prior_cases: float = 10.0, least_hits: float = 0.001) -> VoteModel:
@@ -43,23 +51,24 @@ def fit_votes(cases: DataFrame, votes: Sequence[str], start: VoteModel | None =
     """
     model = start or VoteModel(0.8, (0.8,) * len(votes), (0.8,) * len(votes))
     first = model
-    patterns = cases.groupBy(*votes).agg(F.count(F.lit(1)).alias("_cases")).coalesce(1).checkpoint()
+    patterns = [(tuple(row[:-1]), row[-1]) for row in cases.groupBy(*votes).agg(F.count(F.lit(1))).collect()]
+    n = sum(count for _, count in patterns)
+
+    def rate(part: float, whole: float, before: float, least: float = 0.001) -> float:
+        return min(0.999, max(least, (part + prior_cases * before) / (whole + prior_cases)))
+
     for _ in range(rounds):
-        true = F.col("_cases") * model.probability([F.col(v) for v in votes])
-        false = F.col("_cases") - true
-        sums = patterns.select(F.sum("_cases").alias("n"), F.sum(true).alias("p"), *(
-            F.sum(F.when(F.col(v).isNotNull() if given is None else F.col(v) == given, side)).alias(f"{name}{i}")
-            for i, v in enumerate(votes)
-            for name, side, given in (("t", true, None), ("h", true, 1), ("f", false, None), ("r", false, 0)))).first().asDict()
+        shares = [(pattern, count, count * model.share_true(pattern)) for pattern, count in patterns]
 
-        def rate(part: str, whole: str, before: float, least: float = 0.001) -> float:
-            share = ((sums[part] or 0.0) + prior_cases * before) / ((sums[whole] or 0.0) + prior_cases)
-            return min(0.999, max(least, share))
+        def total(rule: int, side: bool, only: int | None = None) -> float:
+            """Cases on one side that the rule votes on, or on which it casts the vote ``only``."""
+            return sum(true if side else count - true for pattern, count, true in shares
+                       if pattern[rule] is not None and only in (None, pattern[rule]))
 
         new = VoteModel(
-            min(0.999, max(0.001, ((sums["p"] or 0.0) + prior_cases * first.prior) / ((sums["n"] or 0) + prior_cases))),
-            tuple(rate(f"h{i}", f"t{i}", first.hits[i], least_hits) for i in range(len(votes))),
-            tuple(rate(f"r{i}", f"f{i}", first.rejects[i]) for i in range(len(votes))))
+            rate(sum(true for *_, true in shares), n, first.prior),
+            tuple(rate(total(i, True, 1), total(i, True), first.hits[i], least_hits) for i in range(len(votes))),
+            tuple(rate(total(i, False, 0), total(i, False), first.rejects[i]) for i in range(len(votes))))
         change = max(abs(a - b) for a, b in zip((new.prior, *new.hits, *new.rejects), (model.prior, *model.hits, *model.rejects)))
         model = new
         if change < tolerance:

@@ -6,6 +6,7 @@ All texts, credentials and personal data here are made up for the tests.
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -145,16 +146,71 @@ def test_mix_meets_targets_and_is_repeatable(spark, docs):
     assert sum(len(r["text"].split()) for r in out.collect()) == source_mix.mix_sources(table).agg(F.sum("taken")).first()[0]
 
 
+def test_tiny_sources_get_their_share_beside_a_large_one(spark):
+    rows = [(0, prose(3000), "large"), *((i, "two words", f"s{i:03}") for i in range(1, 400))]
+    mixed = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sum(r["size"] for r in mixed) == 3798
+    assert all(abs(r["taken"] - r["target"]) <= 1 + 0.02 * r["target"] for r in mixed)
+
+
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def plain_personal_data(text):
+    """The sure spans by regular expressions alone: (kind, start, end) by kind, then start."""
+    rules = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)]
+    return [(k, m.start(), m.end()) for k, (pattern, valid) in enumerate(rules) for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+PERSONAL = ["a.b@x.com", "+1 (319) 555-5132", "10.0.0.1", "999.1.1.1", "4111 1111 1111 1111", "4111 1111 1111 1112", "(555) 123-4567",
+            "123-45-6789", " call ", "é", " order ", "; ", ".", "-", "7", "@"]
+
+
 def test_personal_data_matches_regular_expressions(spark, docs):
     text = "mail a.b@x.com, call +1 (319) 555-5132 or 10.0.0.1; 999.1.1.1 card 4111 1111 1111 1111 é 4111 1111 1111 1112"
-    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
-    assert [text[s["start"]:s["end"]] for s in found["sure"]] == ["a.b@x.com", "10.0.0.1", "4111 1111 1111 1111", "+1 (319) 555-5132"]
-    clean = personal_data.redacted_documents(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
-    assert "a.b@x.com" not in clean[0]["text"] and clean[0]["text"].startswith("mail <email>, call <phone> or <ip>;")
-    assert clean[1]["text"] is None
+    rng = random.Random(8)
+    texts = [text, *("".join(rng.choice(PERSONAL) for _ in range(rng.choice([5, 20, 900]))) for _ in range(150))]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert [(s["kind"], s["start"], s["end"]) for s in r["sure"]] == plain_personal_data(texts[r["doc_id"]])
+        spans = [tuple(s) for s in r["spans"]]
+        assert spans == sorted(spans) and {(k, a, b) for a, k, b in spans} >= {tuple(s)[:3] for s in r["sure"]}
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redacted_documents(spark.createDataFrame([*enumerate(texts), (-2, None)], "doc_id long, text string")).collect()}
+    assert clean[0].startswith("mail <email>, call <phone> or <ip>;") and clean[-2] is None
+    for r in found:
+        out, at = "", 0
+        for start, kind, end in (tuple(s) for s in r["spans"]):
+            out += texts[r["doc_id"]][at:start] + f"<{personal_data.KINDS[kind]}>" if start >= at else ""
+            at = max(at, end)
+        assert clean[r["doc_id"]] == out + texts[r["doc_id"]][at:]
     check_shape(personal_data.find_personal_data, docs)
 
 
+def seconds(work, *args):
+    begun = time.perf_counter()
+    work(*args)
+    return time.perf_counter() - begun
+
+
+def test_time_grows_with_the_length_of_a_text_full_of_matches(spark):
+    half = "token: abcdef12345 é call (555) 123-4567 or a.b@x.com grim tale grim " * 8000  # about 0.5 MB
+    scanner = secret_scan.Scanner(secret_scan.RULES)
+    lexicon = toxicity.Lexicon({" grim ": 5.0}, {" grim tale "}, 1.0, -1.0)
+
+    def private(text):
+        personal_data.redacted_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+
+    private("warm up")
+    for work in (scanner.spans, lexicon.density, private):
+        assert seconds(work, half * 2) < 3 * seconds(work, half) + 1
+
+
 def test_repeated_passages_match_brute_force(spark, docs):
     shared = prose(60, 99)
     texts = [f"{prose(50, i)} {shared if i % 4 == 0 else ''} {prose(40, i + 500)}" for i in range(40)] + [shared + " " + shared]
@@ -209,3 +265,8 @@ def test_top_k_matches_brute_force(spark):
         scores = whole @ whole[q]
         assert found == [(int(i), int(scores[i])) for i in np.lexsort((np.arange(300), -scores)) if i != q][:20]
     assert vector_search.top_k(table.limit(0), table, 20).count() == 0
+    twice = vector_search.top_k(table.where("vec_id % 20 = 0").union(table.where("vec_id % 20 = 0")), table.union(table), 20, query_block=4)
+    assert twice.count() == 300 and "Union" not in twice._jdf.queryExecution().optimizedPlan().toString()
+    for q, found in got.items():
+        want = [(rank, *pair) for rank, pair in enumerate((p for p in found[:10] for _ in range(2)), 1)]
+        assert sorted((r["rank"], r["vec_id"], r["score"]) for r in twice.where(F.col("query_id") == q).collect()) == want
