@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.operators.joins import bounded_broadcast
+
 # Letters that are frequent in European languages have a group each; others are dealt out among them.
 FREQUENT = "etaoinsrhldcu"
 GROUP = {letter: i for i, letter in enumerate(FREQUENT)}
@@ -132,7 +134,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["a", "a_n", "b", "b_n"])
 
     placed = vocabulary.select("word", "n").mapInArrow(place, "word string, n long, " + ", ".join(f"{c} int" for c in SECTION)).checkpoint()
-    sizes = placed.groupBy(*SECTION).agg(F.ceil(F.count(F.lit(1)) / TRIE_WORDS).cast("int").alias("parts"))
+    sizes = placed.groupBy(*SECTION).agg(F.ceil(F.count(F.lit(1)) / TRIE_WORDS).cast("int").alias("parts")).checkpoint()
+    sizes = bounded_broadcast(sizes)
     homes = placed.join(sizes, SECTION).select(
         *SECTION, F.pmod(F.hash("word"), "parts").alias("part"), F.lit(True).alias("home"), "word", "n")
     moves = F.array(*(F.struct(*((F.col(c) + F.lit(step)).alias(c) for c, step in zip(SECTION, move))) for move in _section_moves()))
