@@ -39,10 +39,14 @@ def int_or_null(c: Column, type_name: str = "bigint") -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(type_name))
 
 
+def decimal_or_null(c: Column) -> Column:
+    t = F.trim(c)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
 def decimal_or_zero(c: Column) -> Column:
     """Decimal field as double: spaces trimmed, anything that is not a plain number is 0."""
-    t = F.trim(c)
-    return F.coalesce(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")), F.lit(0.0))
+    return F.coalesce(decimal_or_null(c), F.lit(0.0))
 
 
 def _col(c: Column | str) -> Column:

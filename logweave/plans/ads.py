@@ -8,13 +8,13 @@ partial sums on the map side and shuffles only one row per group and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.fields import (decimal_or_zero, field, int_or_zero, split_fields,
-                                       text_or_null)
+from logweave.functions.fields import (decimal_or_null, decimal_or_zero, field, int_or_null, int_or_zero,
+                                       split_fields, text_or_null)
 from logweave.operators.aggregates import funnel
-from logweave.operators.joins import lookup_fill
+from logweave.operators.joins import bounded_broadcast, dictionary, lookup_fill
 from logweave.session import shared_folder
 from logweave.sources.sinks import (sink_json, sink_parquet, sink_parquet_partitioned, sink_text)
 from logweave.sources.tables import read_table, scan_text
@@ -40,6 +40,8 @@ BID_FIELDS = {
     "adpayment": (18, "decimal"),
 }
 SHORT_FIELDS = ("sessionid", "provincename")
+# Further fields that only audience tags and click rankings use.
+TAG_FIELDS = {"os": (5, "text"), "network": (8, "text"), "ad_slot": (9, "text")}
 
 
 def parse_bid_lines(lines: DataFrame, fields: dict = BID_FIELDS, min_fields: int = MIN_FIELDS,
@@ -152,6 +154,54 @@ def bid_app_name_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("sessionid", "appid", "appname", "app_name", "provincename")
 
 
+def audience_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's tags by type, each weighted by the number of log rows that carry it.
+
+    Types are the system, network, ad slot, province and city of a row, its app's name and its app's category.
+    """
+    bids = parse_bid_lines(read_table(spark, data_dir, "bid_log"), BID_FIELDS | TAG_FIELDS).where("sessionid IS NOT NULL")
+    catalog = read_table(spark, data_dir, "app_catalog")
+    categories = dictionary(catalog, "app_id", "category").withColumnRenamed("app_id", "appid")
+    tagged = fill_app_names(bids, catalog).join(bounded_broadcast(categories), "appid", "left")
+    tags = {"os": "os", "network": "network", "adslot": "ad_slot", "province": "provincename", "city": "cityname", "app": "app_name", "category": "category"}
+    each = F.explode(F.array(*(F.struct(F.lit(kind).alias("tag_type"), F.col(name).alias("tag")) for kind, name in tags.items()))).alias("t")
+    return tagged.select("sessionid", each).where("t.tag IS NOT NULL").groupBy("sessionid", "t.tag_type", "t.tag").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def bid_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many raw lines have which problem in which field, beside the day's lines.
+
+    The load drops short lines and reads malformed numbers as 0; here they are counted, along with
+    repeated lines, missing values and app ids that the dictionary lacks.
+    """
+    parts = F.col("parts")
+    lines = read_table(spark, data_dir, "bid_log").select("line", split_fields("line", "|").alias("parts")).select(
+        "line", "parts", F.to_date(F.try_to_timestamp(field(parts, 3), F.lit("yyyy-MM-dd HH:mm:ss"))).alias("day"))
+
+    def problem(when: Column, name: str, label: str) -> Column:
+        return F.when(when, F.struct(F.lit(name).alias("field"), F.lit(label).alias("problem")))
+
+    known = read_table(spark, data_dir, "app_catalog").select(F.col("app_id").alias("known_id")).distinct()
+    checked = lines.join(bounded_broadcast(known), field(parts, BID_FIELDS["appid"][0]) == F.col("known_id"), "left")
+    short, found = F.size("parts") < MIN_FIELDS, []
+    for name, (position, kind) in BID_FIELDS.items():
+        value = field(parts, position)
+        empty = (value if kind == "text" else F.trim(value)) == ""
+        found.append(problem(~short & empty, name, "missing"))
+        if kind != "text":
+            readable = int_or_null(value, "int") if kind == "int" else decimal_or_null(value)
+            found.append(problem(~short & ~empty & readable.isNull(), name, "malformed"))
+    found += [problem(short, "line", "short"), problem(~short & (field(parts, BID_FIELDS["appid"][0]) != "") & F.col("known_id").isNull(), "appid", "unknown")]
+    by_field = (checked.select("day", F.explode(F.array_compact(F.array(*found))).alias("p")).groupBy("day", "p.field", "p.problem")
+                .agg(F.count(F.lit(1)).alias("lines")))
+    # Lines are compared by digest, which is shorter to shuffle.
+    copies = lines.groupBy("day", F.sha2("line", 256)).agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")
+    repeated = copies.groupBy("day").agg(F.sum("extra").alias("lines")).select("day", F.lit("line").alias("field"), F.lit("repeated").alias("problem"), "lines")
+    totals = lines.groupBy(F.col("day").alias("_day")).agg(F.count(F.lit(1)).alias("day_lines"))
+    return (by_field.unionByName(repeated).join(totals, F.col("day").eqNullSafe(F.col("_day")))
+            .select("day", "field", "problem", "lines", "day_lines"))
+
+
 APP_REPORT_COLUMNS = ["app_name", "raw_requests", "valid_requests", "ad_requests", "bids", "wins",
                       "ad_spend", "ad_cost", "impressions", "clicks"]
 
@@ -285,3 +335,38 @@ SELECT app_name,
   COUNT(*) FILTER (WHERE requestmode = 3 AND iseffective = 1) AS clicks
 FROM named WHERE appid IS NOT NULL OR appname IS NOT NULL GROUP BY app_name
 """
+
+AUDIENCE_TAGS_SQL = TYPED_BIDS_SQL.replace("SELECT NULLIF(p[1], '')", "SELECT NULLIF(p[6], '') AS os, NULLIF(p[9], '') AS network, NULLIF(p[10], '') AS ad_slot, NULLIF(p[1], '')") + _APP_DICT_SQL + """,
+cat AS (SELECT app_id, MAX(category) AS category FROM app_catalog WHERE category <> '' GROUP BY app_id),
+t AS (SELECT sessionid, unnest([{'k': 'os', 'v': os}, {'k': 'network', 'v': network}, {'k': 'adslot', 'v': ad_slot}, {'k': 'province', 'v': provincename},
+        {'k': 'city', 'v': cityname}, {'k': 'app', 'v': app_name}, {'k': 'category', 'v': category}]) AS t
+      FROM named LEFT JOIN cat ON appid = cat.app_id WHERE sessionid IS NOT NULL)
+SELECT sessionid, t.k AS tag_type, t.v AS tag, COUNT(*) AS weight FROM t WHERE t.v IS NOT NULL GROUP BY ALL
+"""
+
+
+def _quality_checks_sql() -> str:
+    checks = []
+    for name, (position, kind) in BID_FIELDS.items():
+        value = f"p[{position + 1}]"
+        if kind == "text":
+            checks.append(f"SELECT day, '{name}' AS field, 'missing' AS problem FROM long WHERE {value} = ''")
+            continue
+        pattern, sql_type = ("[+-]?[0-9]+", "INTEGER") if kind == "int" else ("[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", "DOUBLE")
+        checks.append(f"SELECT day, '{name}', 'missing' FROM long WHERE trim({value}) = ''")
+        checks.append(f"SELECT day, '{name}', 'malformed' FROM long WHERE trim({value}) <> '' "
+                      f"AND (NOT regexp_full_match(trim({value}), '{pattern}') OR TRY_CAST(trim({value}) AS {sql_type}) IS NULL)")
+    return " UNION ALL ".join(checks)
+
+
+BID_LOG_QUALITY_SQL = """
+WITH l AS (SELECT line, string_split(line, '|') AS p, CAST(try_strptime(string_split(line, '|')[4], '%Y-%m-%d %H:%M:%S') AS DATE) AS day FROM bid_log),
+long AS (SELECT * FROM l WHERE len(p) >= 20),
+found AS (""" + _quality_checks_sql() + """
+  UNION ALL SELECT day, 'line', 'short' FROM l WHERE len(p) < 20
+  UNION ALL SELECT day, 'line', 'repeated' FROM (SELECT day, row_number() OVER (PARTITION BY line) AS n FROM l) WHERE n > 1
+  UNION ALL SELECT day, 'appid', 'unknown' FROM long WHERE p[3] <> '' AND p[3] NOT IN (SELECT app_id FROM app_catalog)),
+days AS (SELECT day, COUNT(*) AS day_lines FROM l GROUP BY day)
+SELECT f.day, field, problem, COUNT(*) AS lines, ANY_VALUE(day_lines) AS day_lines
+FROM found f JOIN days d ON f.day IS NOT DISTINCT FROM d.day GROUP BY 1, 2, 3
+"""

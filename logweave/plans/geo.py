@@ -16,10 +16,12 @@ from pyspark.sql.functions import pandas_udf
 from logweave.functions.fields import field, split_fields
 from logweave.functions.network import ip_to_number
 from logweave.operators.ranges import join_range, lookup_range, validate_ranges
+from logweave.operators.ranking import with_positions
 from logweave.sources.tables import read_table
 from logweave.sources.jdbc import sink_jdbc_append
 
 UNKNOWN = "unknown"
+LAST_ADDRESS = (1 << 32) - 1
 
 
 def encode_ips(lines: DataFrame, line_col: str = "line", sep: str = "|", position: int = 1) -> DataFrame:
@@ -65,6 +67,27 @@ def hits_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(ip_lookup(spark, data_dir), "province")
 
 
+def gaps_between(rules: DataFrame) -> DataFrame:
+    """The longest runs of addresses that no rule holds, each with the provinces on either side."""
+    edges = rules.sparkSession.createDataFrame([(-1, -1, None), (LAST_ADDRESS + 1, LAST_ADDRESS + 1, None)], rules.schema)
+    placed = with_positions(rules.unionByName(edges), [F.asc("start_num")])
+    after = placed.select((F.col("pos") - 1).alias("pos"), F.col("start_num").alias("next_start"), F.col("province").alias("province_after"))
+    return placed.join(after, "pos").where("next_start > end_num + 1").select(
+        (F.col("end_num") + 1).alias("gap_start"), (F.col("next_start") - 1).alias("gap_end"), F.col("province").alias("province_before"), "province_after")
+
+
+def ip_rule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the geolocation rules that hold access hits, with the hits and distinct addresses in them."""
+    rules = ranges(spark, data_dir)
+    validate_ranges(rules, "start_num", "end_num")
+    # Counted per address first, so that a busy client is one row.
+    hits = ip_to_number_job(spark, data_dir).where("ip_num IS NOT NULL").groupBy("ip_num").agg(F.count(F.lit(1)).alias("hits"))
+    keys = ["gap_start", "gap_end", "province_before", "province_after"]
+    return (join_range(hits, gaps_between(rules), "ip_num", "gap_start", "gap_end").groupBy(*keys)
+            .agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("addresses"))
+            .select("gap_start", "gap_end", "hits", "addresses", "province_before", "province_after"))
+
+
 def merged_ranges(rules: DataFrame) -> DataFrame:
     """Disjoint ranges with neighbours of the same province made one, within each 65,536 addresses."""
     stretch = Window.partitionBy(F.shiftright("start_num", 16)).orderBy("start_num")
@@ -155,6 +178,15 @@ GROUP BY 1 ORDER BY hits DESC, province ASC
 """
 
 
+IP_RULE_GAPS_SQL = ACCESS_IPS_SQL + """,
+edges AS (SELECT start_num, end_num, province FROM ip_ranges UNION ALL VALUES (-1, -1, NULL), (4294967296, 4294967296, NULL)),
+n AS (SELECT end_num + 1 AS gap_start, lead(start_num) OVER (ORDER BY start_num) - 1 AS gap_end, province AS province_before,
+        lead(province) OVER (ORDER BY start_num) AS province_after FROM edges)
+SELECT gap_start, gap_end, COUNT(*) AS hits, COUNT(DISTINCT ip_num) AS addresses, province_before, province_after
+FROM access_ips JOIN n ON ip_num BETWEEN gap_start AND gap_end GROUP BY ALL
+"""
+
+
 def hits_by_province_jdbc(spark: SparkSession, data_dir: str, url: str, table: str, batch_size: int = 1000,
                           properties: dict | None = None) -> DataFrame:
     """Per-province hits appended into the (province, counts) columns of an existing table."""

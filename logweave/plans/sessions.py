@@ -164,6 +164,12 @@ def session_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_ratios_of(session_rollup(spark, data_dir))
 
 
+def session_ratios_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session count and bucket shares of each day on which sessions start; NULL if no start is known."""
+    counts = session_rollup(spark, data_dir).groupBy(F.to_date("start_time").alias("day")).agg(*_bucket_counts())
+    return counts.select("day", "session_count", *[share(n, "session_count").alias(n) for n in bucket_names()])
+
+
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user profiles of a data folder."""
     return read_table(spark, data_dir, "app_users")
@@ -388,8 +394,9 @@ SELECT session_id, action_time, ts AS action_ts, strftime(ts, '%Y%m%d') AS date_
 _ID_LIST = ("list_filter(list_transform(string_split({c}, ','), lambda x: CASE WHEN regexp_full_match(trim(x), "
             "'[+-]?[0-9]+') THEN TRY_CAST(trim(x) AS BIGINT) END), lambda x: x IS NOT NULL)")
 
-VISIT_ACTION_ID_LISTS_SQL = "SELECT session_id, " + ", ".join(
-    _ID_LIST.format(c=c) + f" AS {c}" for c in ID_LIST_COLUMNS) + " FROM visit_actions"
+ID_LISTS_SQL = "SELECT session_id, " + ", ".join(_ID_LIST.format(c=c) + f" AS {c}" for c in ID_LIST_COLUMNS) + " FROM visit_actions"
+
+VISIT_ACTION_ID_LISTS_SQL = ID_LISTS_SQL
 
 _PACKED_SQL = SESSIONS_SQL + """,
 packed AS (
@@ -446,6 +453,8 @@ def _ratios_select(source: str) -> str:
 
 SESSION_RATIOS_SQL = SESSIONS_SQL + _ratios_select("sessions")
 
+SESSION_RATIOS_BY_DAY_SQL = SESSIONS_SQL + _ratios_select("sessions").replace("SELECT", "SELECT CAST(start_time AS DATE) AS day,", 1) + " GROUP BY 1"
+
 _JOINED_SQL = SESSIONS_SQL + """,
 joined AS (SELECT s.*, u.age, u.professional, u.city, u.sex FROM sessions s JOIN app_users u ON s.user_id = u.user_id)
 """

@@ -6,7 +6,7 @@ time stamp field 3 and the page URL field 10.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.fields import field, split_fields
@@ -28,11 +28,15 @@ def visitor(line: str = "line"):
     return F.nullif(F.substring_index(F.col(line), " ", 1), F.lit(""))
 
 
-def day_of(line: str = "line"):
-    """Date of the '[dd/Mon/yyyy:HH:mm:ss' stamp in field 3; NULL if missing or unreadable."""
+def time_of(line: str = "line"):
+    """Time of the '[dd/Mon/yyyy:HH:mm:ss' stamp in field 3; NULL if missing or unreadable."""
     stamp = field(split_fields(line, " "), 3)
-    return F.when(stamp.startswith("["),
-                  F.to_date(F.try_to_timestamp(F.substr(stamp, F.lit(2)), F.lit(STAMP_FORMAT))))
+    return F.when(stamp.startswith("["), F.try_to_timestamp(F.substr(stamp, F.lit(2)), F.lit(STAMP_FORMAT)))
+
+
+def day_of(line: str = "line"):
+    """Date of the line's time stamp; NULL if missing or unreadable."""
+    return F.to_date(time_of(line))
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +66,24 @@ def unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
         F.count(F.lit(1)).alias("page_views"), F.approx_count_distinct("visitor", rsd).alias("approx_visitors"))
 
 
+def daily_web_visits(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Visits per day of their start, with bounce rate, pages per visit and mean duration.
+
+    A visit ends when its visitor is idle for longer than ``gap``. Lines are first counted per visitor
+    and second, so that a crawler costs one row for each second of the log at most.
+    """
+    seconds = (web_lines(spark, data_dir).select(visitor().alias("visitor"), time_of().alias("ts"))
+               .where("visitor IS NOT NULL AND ts IS NOT NULL").groupBy("visitor", "ts").agg(F.count(F.lit(1)).alias("lines")))
+    in_time = Window.partitionBy("visitor").orderBy("ts")
+    new = F.coalesce(F.col("ts") > F.lag("ts").over(in_time) + F.expr(f"INTERVAL {gap}"), F.lit(True))
+    visits = (seconds.withColumn("new", new.cast("int")).withColumn("visit", F.sum("new").over(in_time)).groupBy("visitor", "visit")
+              .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.sum("lines").alias("lines")))
+    count = F.count(F.lit(1))
+    return visits.groupBy(F.to_date("start").alias("day")).agg(
+        count.alias("visits"), F.count_if(F.col("lines") == 1).alias("bounces"), (F.count_if(F.col("lines") == 1) / count).alias("bounce_rate"),
+        (F.sum("lines") / count).alias("pages_per_visit"), F.avg(F.unix_seconds("end") - F.unix_seconds("start")).alias("avg_visit_seconds"))
+
+
 def top_urls(spark: SparkSession, data_dir: str, k: int = 5, by: str = "count") -> DataFrame:
     """The k most visited page URLs (field 10, http or https only), ties by URL.
 
@@ -96,6 +118,19 @@ WITH d AS (SELECT NULLIF(split_part(line, ' ', 1), '') AS visitor,
 SELECT day, COUNT(*) AS page_views, COUNT(DISTINCT visitor) AS unique_visitors FROM d WHERE day IS NOT NULL GROUP BY day
 """
 
+DAILY_WEB_VISITS_SQL = """
+WITH l AS (SELECT NULLIF(split_part(line, ' ', 1), '') AS visitor,
+  CASE WHEN starts_with(string_split(line, ' ')[4], '[') THEN try_strptime(substr(string_split(line, ' ')[4], 2), '%d/%b/%Y:%H:%M:%S') END AS ts
+  FROM web_lines),
+n AS (SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY visitor ORDER BY ts) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+      FROM l WHERE visitor IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT visitor, ts, SUM(new) OVER (PARTITION BY visitor ORDER BY ts) AS visit FROM n),
+visits AS (SELECT MIN(ts) AS start, epoch(MAX(ts)) - epoch(MIN(ts)) AS seconds, COUNT(*) AS lines FROM v GROUP BY visitor, visit)
+SELECT CAST(start AS DATE) AS day, COUNT(*) AS visits, COUNT(*) FILTER (WHERE lines = 1) AS bounces,
+  COUNT(*) FILTER (WHERE lines = 1) / COUNT(*) AS bounce_rate, SUM(lines) / COUNT(*) AS pages_per_visit, AVG(seconds) AS avg_visit_seconds
+FROM visits GROUP BY 1
+"""
+
 TOP_URLS_SQL = """
 WITH u AS (SELECT string_split(line, ' ')[11] AS url FROM web_lines WHERE len(string_split(line, ' ')) >= 11),
 h AS (SELECT url, COUNT(*) AS hits FROM u WHERE starts_with(url, 'http://') OR starts_with(url, 'https://') GROUP BY url)

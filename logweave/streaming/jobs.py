@@ -27,7 +27,7 @@ DRAIN = {"availableNow": True}
 REVENUE_METRICS = ("total", "category", "province")
 
 
-def _run(trigger: Mapping, *writers: DataStreamWriter) -> None:
+def run_streams(trigger: Mapping, *writers: DataStreamWriter) -> None:
     """Start all streams together and wait for them; if one fails, the others stop too."""
     queries = []
     try:
@@ -43,7 +43,7 @@ def _run(trigger: Mapping, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def _paths(spark: SparkSession, label: str, root: str | None) -> tuple[str, str]:
+def stream_paths(spark: SparkSession, label: str, root: str | None) -> tuple[str, str]:
     root = (root or shared_folder(spark, label)).rstrip("/")
     return f"{root}/checkpoint", f"{root}/store"
 
@@ -52,13 +52,13 @@ def _paths(spark: SparkSession, label: str, root: str | None) -> tuple[str, str]
 
 def decode_to_files(records: DataFrame, out: str, checkpoint: str, trigger: Mapping = DRAIN) -> None:
     """Every record once, key and value as text, into Parquet files (exactly once via the checkpoint)."""
-    _run(trigger, records.writeStream.format("parquet").option("path", out)
+    run_streams(trigger, records.writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
 def stream_message_decode(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Decodes the text queue as a stream into files and returns what was written."""
-    checkpoint, out = _paths(spark, "message_decode", root)
+    checkpoint, out = stream_paths(spark, "message_decode", root)
     records = stream_queue_table(spark, data_dir, "word_messages")
     decode_to_files(records.select("msg_partition", "msg_offset", "msg_key", "value"), out, checkpoint)
     return spark.read.parquet(out)
@@ -102,7 +102,7 @@ def run_batch_word_count(records: DataFrame, store: KeyValueStore, checkpoint: s
     def count(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch_word_counts(batch, interval), batch_id)
 
-    _run(trigger, records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count))
+    run_streams(trigger, records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count))
 
 
 def run_running_word_count(records: DataFrame, store: KeyValueStore, checkpoint: str,
@@ -111,7 +111,7 @@ def run_running_word_count(records: DataFrame, store: KeyValueStore, checkpoint:
 
     Each batch's counts replace the ones before, so the store holds the vocabulary twice at most.
     """
-    _run(trigger, running_word_counts(records).writeStream.outputMode("complete")
+    run_streams(trigger, running_word_counts(records).writeStream.outputMode("complete")
          .option("checkpointLocation", checkpoint).foreachBatch(store.replace))
 
 
@@ -119,7 +119,7 @@ def stream_batch_word_count(spark: SparkSession, data_dir: str, interval: str =
                             root: str | None = None) -> DataFrame:
     """Per-batch word counts of the text queue, as held by the store at the end."""
     pin_utc(spark)
-    checkpoint, path = _paths(spark, "batch_word_count", root)
+    checkpoint, path = stream_paths(spark, "batch_word_count", root)
     store = batch_word_count_store(path)
     run_batch_word_count(stream_queue_table(spark, data_dir, "word_messages"), store, checkpoint, interval)
     return store.read(spark)
@@ -127,7 +127,7 @@ def stream_batch_word_count(spark: SparkSession, data_dir: str, interval: str =
 
 def stream_running_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running word counts of the text queue, as held by the store at the end."""
-    checkpoint, path = _paths(spark, "running_word_count", root)
+    checkpoint, path = stream_paths(spark, "running_word_count", root)
     store = word_count_store(path)
     run_running_word_count(stream_queue_table(spark, data_dir, "word_messages"), store, checkpoint)
     return store.read(spark)
@@ -176,12 +176,12 @@ def run_order_revenue(records: DataFrame, rules: DataFrame, store: KeyValueStore
     if quarantine:
         writers.append(quarantined_orders(records).writeStream.format("parquet").option("path", f"{quarantine}/rows")
                        .option("checkpointLocation", f"{quarantine}/checkpoint").outputMode("append"))
-    _run(trigger, *writers)
+    run_streams(trigger, *writers)
 
 
 def _revenue_job(spark: SparkSession, data_dir: str, label: str, metrics: Sequence[str],
                  root: str | None, quarantine: bool = False) -> KeyValueStore:
-    checkpoint, path = _paths(spark, label, root)
+    checkpoint, path = stream_paths(spark, label, root)
     store = revenue_store(path)
     run_order_revenue(stream_queue_table(spark, data_dir, "order_events"), ranges(spark, data_dir), store,
                       checkpoint, f"{path}-quarantine" if quarantine else None, metrics)

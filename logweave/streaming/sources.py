@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.sources.tables import read_table
+
 QUEUE_SCHEMA = "msg_partition int, msg_offset bigint, msg_key string, value string, msg_ts timestamp"
 QUEUE_COLUMNS = ["msg_partition", "msg_offset", "msg_key", "value", "msg_ts"]
 
@@ -39,14 +41,18 @@ def stream_records(spark: SparkSession, fmt: str, options: Mapping[str, str] | N
     return decode_records(reader.load(path))
 
 
+def _table_pattern(data_dir: str, table: str) -> str:
+    # The braces make the path a pattern, which a stream may follow to a single file too.
+    return f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
+
+
 def stream_queue_table(spark: SparkSession, data_dir: str, table: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """A queue table of the data folder (``<table>.parquet``, a file or a folder) as a file stream."""
     options = {}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    # The braces make the path a pattern, which a stream may follow to a single file too.
-    return stream_records(spark, "parquet", options, f"{data_dir.rstrip('/')}/{{{table}}}.parquet")
+    return stream_records(spark, "parquet", options, _table_pattern(data_dir, table))
 
 
 def stream_lines(spark: SparkSession, fmt: str, options: Mapping[str, str] | None = None,
@@ -54,3 +60,11 @@ def stream_lines(spark: SparkSession, fmt: str, options: Mapping[str, str] | Non
     """Text lines from a socket (``host``/``port`` options) or a folder of text files, as ``value``."""
     reader = spark.readStream.format(fmt).options(**dict(options or {}))
     return reader.load(path) if path else reader.load()
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Any table of the data folder as a file stream, with its own columns."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, table).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(_table_pattern(data_dir, table))

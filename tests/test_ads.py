@@ -11,6 +11,8 @@ QUERIES = [
     (ads.area_funnel, ads.AREA_FUNNEL_SQL),
     (ads.area_funnel_full, ads.AREA_FUNNEL_FULL_SQL),
     (ads.area_funnel_vector_rules, ads.AREA_FUNNEL_VECTOR_RULES_SQL),
+    (ads.audience_tags, ads.AUDIENCE_TAGS_SQL),
+    (ads.bid_log_quality, ads.BID_LOG_QUALITY_SQL),
     (ads.bid_app_name_fill, ads.BID_APP_NAME_FILL_SQL),
     (ads.app_funnel_report, ads.APP_FUNNEL_REPORT_SQL),
     (ads.app_funnel_vector_rules, ads.APP_FUNNEL_VECTOR_RULES_SQL),
@@ -27,7 +29,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("job,sql", QUERIES[:5], ids=[q[0].__name__ for q in QUERIES[:5]])
+@pytest.mark.parametrize("job,sql", QUERIES[:7], ids=[q[0].__name__ for q in QUERIES[:7]])
 def test_odd_rows_match_reference_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
@@ -73,3 +75,15 @@ def test_dictionary_repeats_do_not_multiply_rows(spark):
                                     "app_id string, app_name string, category string")
     rows = ads.fill_app_names(bids, catalog).collect()
     assert [r.app_name for r in rows] == ["b"]
+
+
+def test_quality_report_counts_what_the_load_repairs(spark, tmp_path):
+    time = "2026-03-01 10:00:00"
+    lines = [_line(_3=time), _line(_3=time), _line(_3=time), _line(_3="soon", _10="x", _17=" ", _18="1,5"), f"s|a|b|{time}", _line(_3=time, _2="", _6="")]
+    spark.createDataFrame([(line,) for line in lines], "line string").write.parquet(str(tmp_path / "bid_log.parquet"))
+    spark.createDataFrame([("42", "app", "c")], "app_id string, app_name string, category string").write.parquet(str(tmp_path / "app_catalog.parquet"))
+    got = {(r["day"] and r["day"].day, r["field"], r["problem"]): (r["lines"], r["day_lines"]) for r in ads.bid_log_quality(spark, str(tmp_path)).collect()}
+    assert got == {(1, "line", "repeated"): (2, 5), (1, "line", "short"): (1, 5), (1, "appid", "missing"): (1, 5), (1, "provincename", "missing"): (1, 5),
+                   (None, "requestmode", "malformed"): (1, 1), (None, "winprice", "missing"): (1, 1), (None, "adpayment", "malformed"): (1, 1)}
+    tags = {tuple(r)[1:] for r in ads.audience_tags(spark, str(tmp_path)).where("tag_type IN ('category', 'app', 'province')").collect()}
+    assert tags == {("category", "c", 4), ("app", "app", 5), ("province", "P", 4)}

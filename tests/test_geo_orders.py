@@ -13,6 +13,7 @@ QUERIES = [
     (geo.ip_lookup, geo.IP_LOOKUP_SQL, False),
     (geo.hits_by_province_matched, geo.HITS_BY_PROVINCE_MATCHED_SQL, True),
     (geo.hits_by_province, geo.HITS_BY_PROVINCE_SQL, True),
+    (geo.ip_rule_gaps, geo.IP_RULE_GAPS_SQL, False),
     (geo.sql_ip_lookup_function, geo.HITS_BY_PROVINCE_SQL, False),
     (orders.order_events_parse, orders.ORDER_EVENTS_PARSE_SQL, False),
     (orders.revenue_total, orders.REVENUE_TOTAL_SQL, False),
@@ -90,3 +91,9 @@ def test_order_parsing_and_quarantine(spark, tmp_path):
         (1, "pets", 7, 13.61), (4, "Grocery", None, 5.0)]
     assert parsed[1].event_time is None and parsed[1].ip_num is None
     assert sorted(r.msg_offset for r in orders.quarantined_orders(msgs).collect()) == [2, 3]
+
+
+def test_gaps_lie_between_and_around_rules(spark):
+    rules = _ranges(spark, [(100, 199, "B"), (0, 9, "A"), (200, 300, "C"), (20, 29, None)])
+    assert sorted(tuple(r)[:2] for r in geo.gaps_between(rules).collect()) == [(10, 19), (30, 99), (301, 4294967295)]
+    assert [tuple(r) for r in geo.gaps_between(rules.limit(0)).collect()] == [(0, 4294967295, None, None)]

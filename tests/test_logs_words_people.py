@@ -12,6 +12,7 @@ QUERIES = [
     (weblog.page_views, weblog.PAGE_VIEWS_SQL, False),
     (weblog.unique_visitors, weblog.UNIQUE_VISITORS_SQL, False),
     (weblog.daily_traffic, weblog.DAILY_TRAFFIC_SQL, False),
+    (weblog.daily_web_visits, weblog.DAILY_WEB_VISITS_SQL, False),
     (weblog.top_urls, weblog.TOP_URLS_SQL, False),
     (courses.course_url_split, courses.COURSE_URL_SPLIT_SQL, False),
     (courses.subject_teacher_hits, courses.SUBJECT_TEACHER_HITS_SQL, False),
@@ -126,3 +127,12 @@ def test_top_urls_in_text_order(spark, sf001):
     by_url = [r.url for r in weblog.top_urls(spark, sf001, k=3, by="url").orderBy("rank").collect()]
     all_urls = sorted((r.url for r in weblog.top_urls(spark, sf001, k=10_000).collect()), reverse=True)
     assert by_url == all_urls[:3]
+
+
+def test_visits_end_after_more_than_the_gap(spark, tmp_path):
+    # Made-up log lines: one visitor pauses for exactly the gap, then for a second more, past midnight.
+    lines = [f"1.1.1.1 - - [{t} +0000] x" for t in ("01/Mar/2026:23:00:00", "01/Mar/2026:23:30:00", "02/Mar/2026:00:00:00", "02/Mar/2026:00:30:01")]
+    lines += ["2.2.2.2 - - [02/Mar/2026:10:00:00 +0000] x", "2.2.2.2 - - [02/Mar/2026:10:00:00 +0000] x", "3.3.3.3 - -", " - - [02/Mar/2026:10:00:00"]
+    spark.createDataFrame([(line,) for line in lines], "line string").write.parquet(str(tmp_path / "web_lines.parquet"))
+    got = sorted((r["day"].day, *tuple(r)[1:]) for r in weblog.daily_web_visits(spark, str(tmp_path)).collect())
+    assert got == [(1, 1, 0, 0.0, 3.0, 3600.0), (2, 2, 1, 0.5, 1.5, 0.0)]

@@ -15,6 +15,7 @@ QUERIES = [
     (S.visit_length_histogram, S.VISIT_LENGTH_HISTOGRAM_SQL),
     (S.step_length_histogram, S.STEP_LENGTH_HISTOGRAM_SQL),
     (S.session_ratios, S.SESSION_RATIOS_SQL),
+    (S.session_ratios_by_day, S.SESSION_RATIOS_BY_DAY_SQL),
     (S.session_user_join, S.SESSION_USER_JOIN_SQL),
     (S.session_filter, S.SESSION_FILTER_SQL),
     (S.session_filter_counters, S.SESSION_FILTER_SQL),
@@ -187,3 +188,13 @@ def test_page_flow_with_one_session_holding_most_rows(spark):
             views[a] = views.get(a, 0) + 1
     want = {f"{a}_{a + 1}": (jumps.get((a, a + 1), 0), views.get(a, 0)) for a in range(1, 7)}
     assert got == want
+
+
+def test_product_status_needs_a_whole_json_object(spark, tmp_path):
+    texts = {'{"product_status": 1}': 1, ' {"product_status": " 2 ", "x": [1, {"y": 2}]} ': 2, '{"product_status": 1} junk': None,
+             '{"product_status": 1}}': None, '{"product_status": 1} {"a": 2}': None, '{"product_status": 1.5}': None, '[1]': None, "": None,
+             '{"product_status": 1': None, "{}": None}
+    rows = [(i, "p", text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "product_id long, product_name string, extend_info string").write.parquet(str(tmp_path / "products.parquet"))
+    got = {r["product_id"]: r["product_status"] for r in S.product_status_extract(spark, str(tmp_path)).collect()}
+    assert got == dict(enumerate(texts.values()))

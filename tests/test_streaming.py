@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logweave.plans import orders
-from logweave.streaming import jobs
-from logweave.streaming.sources import QUEUE_SCHEMA, stream_records
+from logweave.streaming import boards, jobs
+from logweave.streaming.sources import QUEUE_SCHEMA, stream_records, stream_table
 from logweave.streaming.store import KeyValueStore
 from tests.compare import assert_same_rows
 
@@ -19,6 +19,8 @@ QUERIES = [
     (jobs.stream_revenue_by_province, orders.REVENUE_BY_PROVINCE_SQL),
     (jobs.order_revenue_stream, jobs.ORDER_REVENUE_STREAM_SQL),
     (jobs.revenue_counters_upsert, jobs.ORDER_REVENUE_STREAM_SQL),
+    (boards.province_top_ads_stream, boards.PROVINCE_TOP_ADS_STREAM_SQL),
+    (boards.unpaid_orders_stream, boards.UNPAID_ORDERS_STREAM_SQL),
 ]
 
 
@@ -187,3 +189,43 @@ def test_order_stream_sets_bad_records_aside_and_starts_from_zero(spark, tmp_pat
     jobs.run_order_revenue(_records(spark, src), spark.read.parquet(rules_path), store, root + "/checkpoint", root + "/bad")
     assert [tuple(r) for r in store.read(spark).collect()] == [("total", "all", 0.0)]
     assert spark.read.parquet(root + "/bad/rows").count() == 1
+
+
+def test_ad_board_changes_with_every_batch_and_survives_a_restart(spark, tmp_path):
+    # Made-up bid lines: clicks on slots of one province, in three files.
+    def lines(*slots):
+        rows = [("|".join(["s", "app", "42", "2026-03-01 10:00:00", "1.2.3.4", "ios", "", "C", "wifi", slot, "3", "3", "1", "1", "1", "7", "1", "2", "1", "ua"]),)
+                for slot in slots]
+        spark.createDataFrame(rows, "line string").coalesce(1).write.mode("append").parquet(str(tmp_path / "bid_log.parquet"))
+
+    def run():
+        boards.run_top_ads(stream_table(spark, str(tmp_path), "bid_log", 1), counts, board, str(tmp_path / "checkpoint"), n=2)
+        return [tuple(r)[1:] for r in board.read(spark).orderBy("rank").collect()]
+
+    counts, board = boards.ad_stores(str(tmp_path / "board"))
+    lines("b", "b", "c", "")
+    assert run() == [(None, 1, "b", 2), (None, 2, "c", 1)]
+    lines("a", "c", "c")
+    lines("a")
+    counts, board = boards.ad_stores(str(tmp_path / "board"))
+    assert run() == [(None, 1, "c", 3), (None, 2, "a", 2)]
+
+
+def test_paid_products_leave_the_reminder_list(spark, tmp_path):
+    def act(time, orders=None, pays=None, user=1):
+        row = [("2026-03-01 " + time, user, orders, pays)]
+        (spark.createDataFrame(row, "action_time string, user_id long, order_product_ids string, pay_product_ids string").coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "visit_actions.parquet")))
+
+    def run():
+        boards.run_unpaid_orders(stream_table(spark, str(tmp_path), "visit_actions", 1), store, str(tmp_path / "checkpoint"))
+        return sorted((r["user_id"], r["product_id"], r["last_order_time"].hour) for r in boards.unpaid_orders(store, products).collect())
+
+    products = spark.createDataFrame([(7, "seven")], "product_id long, product_name string")
+    store = boards.order_store(str(tmp_path / "store"))
+    act("9:00:00", orders="7,8,,x")
+    act("8:00:00", pays="8")
+    assert run() == [(1, 7, 9), (1, 8, 9)]
+    act("9:00:00", pays="7")
+    act("10:00:00", orders="8", user=2)
+    assert run() == [(1, 8, 9), (2, 8, 10)]
