@@ -121,7 +121,7 @@ def test_density_equals_a_plain_search():
 
 def test_blocks_go_to_the_highest_quotients(spark):
     rng = random.Random(9)
-    rows = [(shard, pos, 0, float(rng.choice([40, 90, 500, 5000, 33.3]))) for shard in range(12) for pos in range(shard * 10, shard * 10 + shard + 1)]
+    rows = [(shard, pos, 0, float(rng.choice([40, 90, 500, 5000, 33.3]))) for shard in range(12) for pos in range(shard * 20, shard * 20 + shard + 1)]
     quotas = {r["pos"]: r["quota"] for r in source_mix.block_quotas(spark.createDataFrame(rows, "shard int, pos int, part int, share double")).collect()}
     for shard in range(12):
         shares = {pos: share for s, pos, _, share in rows if s == shard}
