@@ -112,11 +112,8 @@ def province_hits_and_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = count_by(ip_lookup(spark, data_dir), "province")
     money = revenue_by_province(spark, data_dir)
     both = hits.join(money, "province", "full_outer")
-    return both.select(
-        "province",
-        F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-        F.when(F.coalesce("hits", F.lit(0)) > 0, F.col("revenue") / F.col("hits")).alias("revenue_per_hit"))
+    whole = both.select("province", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+    return whole.withColumn("revenue_per_hit", F.when(F.col("hits") > 0, F.col("revenue") / F.col("hits")))
 
 
 # Reference SQL (DuckDB) for valid order records.
@@ -156,6 +153,6 @@ rev AS (SELECT COALESCE(r.province, 'unknown') AS province, CAST(SUM(o.price) AS
         FROM orders o LEFT JOIN ip_ranges r ON o.ip_num BETWEEN r.start_num AND r.end_num GROUP BY 1)
 SELECT COALESCE(h.province, v.province) AS province, COALESCE(h.hits, 0) AS hits,
   COALESCE(v.revenue, 0.0) AS revenue,
-  CASE WHEN COALESCE(h.hits, 0) > 0 THEN v.revenue / h.hits END AS revenue_per_hit
+  CASE WHEN h.hits > 0 THEN COALESCE(v.revenue, 0.0) / h.hits END AS revenue_per_hit
 FROM hits h FULL OUTER JOIN rev v ON h.province = v.province
 """
