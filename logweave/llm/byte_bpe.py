@@ -18,6 +18,7 @@ from heapq import heapify, heappop, heappush
 import pyarrow as pa
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,9 @@ from logweave.sources.tables import read_table
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words whose ids a worker remembers before it starts afresh: about 100 MB.
-REMEMBERED_WORDS = 600_000
+# A worker remembers the ids of up to twice as many words, about 180 MB. Once it has met so many
+# new ones, it forgets those that have not come up since the last time.
+REMEMBERED_WORDS = 250_000
 
 
 class PerfectHash:
@@ -89,6 +91,7 @@ class BytePairCodec:
                     self.merges[by_token[token[:i]]][by_token[token[i:]]] = rank
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge single bytes, lowest rank first and leftmost among equals.
@@ -139,7 +142,7 @@ class BytePairCodec:
         """Encode a word after a space. Its leading piece, often a word by itself, is remembered."""
         first, *rest = self.pieces.findall(" " + word)
         key = first[1:]
-        ids = self.known.get(key)
+        ids = self.known.get(key) or self.earlier.get(key)
         if ids is None:
             ids = self.known[key] = self.encode_piece(first)
         return ids + b"".join(map(self.encode_piece, rest)) if rest else ids
@@ -151,34 +154,39 @@ class BytePairCodec:
         into words there, and words seen before are looked up.
         """
         first, *words = re.split(r" (?=\S)", text)
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.earlier, self.known = self.known, {}
+        known, earlier = self.known, self.earlier
         for word in set(words).difference(known):
-            known[word] = self.encode_word(word)
+            known[word] = earlier.get(word) or self.encode_word(word)
         return b"".join(map(self.encode_piece, self.pieces.findall(first))) + b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-def _codec(spark: SparkSession, path: str):
-    """The codec, built once on the driver; workers keep it, and the words it has seen, between tasks."""
-    with open(path, "rb") as f:
+def shared_codec(spark: SparkSession, ranks: str | Broadcast) -> Broadcast:
+    """The codec of a rank file, built once on the driver; one that is shared already is returned.
+
+    Workers keep it, and the words it has seen, between tasks.
+    """
+    if isinstance(ranks, Broadcast):
+        return ranks
+    with open(ranks, "rb") as f:
         return spark.sparkContext.broadcast(BytePairCodec(f.read()))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str | Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (doc_id, ids), one row per input row; ``ids`` packs little-endian 32-bit token ids.
 
-    ``ranks_path`` names a rank file of a few MB, read on the driver. Texts are encoded whole and
+    ``ranks`` names a rank file of a few MB, read on the driver, or is a ``shared_codec``. Texts are encoded whole and
     no special tokens are recognised or added. Letters first assigned after Unicode 16 may split
     as letters here and as symbols in older encoders.
 
     A null text counts as empty (no ids), a null id stays null, repeated rows each get their row,
     an empty table gives an empty result, and other columns are ignored.
     """
-    shared = _codec(docs.sparkSession, ranks_path)
+    shared = shared_codec(docs.sparkSession, ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
@@ -190,12 +198,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks: str | Broadcast) -> DataFrame:
     """Turn the result of ``encode_texts`` back into bytes: (doc_id, ids, decoded).
 
     Null ids count as none. An id outside the vocabulary is an error.
     """
-    shared = _codec(encoded.sparkSession, ranks_path)
+    shared = shared_codec(encoded.sparkSession, ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
@@ -218,7 +226,7 @@ def document_byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     Returns per document its token count and SHA-256 digests of the ids and of the decoded
     bytes, so that two corpora can be compared without storing either.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), path), path)
+    codec = shared_codec(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), codec), codec)
     return decoded.select("doc_id", token_count().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
