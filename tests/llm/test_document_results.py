@@ -15,7 +15,7 @@ import tiktoken
 import xxhash
 
 import corpus_pipeline
-from logweave.llm import byte_bpe, personal_data, quality_rules, repeated_passages, secret_scan, simhash, source_mix, toxicity
+from logweave.llm import byte_bpe, personal_data, quality_rules, repeated_passages, secret_scan, simhash, source_mix, staging, toxicity
 from tests.llm.test_corpus_operators import PERSONAL, TOKENIZERS, plain_personal_data, prose
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -132,6 +132,16 @@ def test_blocks_go_to_the_highest_quotients(spark):
         assert {p: quotas.get(p, 0) for p in shares} == {p: n * block for p, n in blocks.items()}
 
 
+def test_staged_folders_go_once_nothing_reads_them(spark):
+    first, second = (staging.staged(spark.range(3), label) for label in ("first", "second"))
+    other = staging.staged(spark.range(3), "other")
+    named = {name for name in staging.held_folders if not name.startswith("other")}
+    staging.drop_staged(named, second.where("id > 0"))
+    assert second.count() == other.count() == 3
+    with pytest.raises(Exception, match="FILE_NOT_EXIST|does not exist"):
+        first.collect()
+
+
 def test_pipeline_runs_on_odd_tables(spark, folder, tmp_path):
     done = corpus_pipeline.run(spark, folder).collect()
     assert done and all(r["n_tokens"] * 4 == len(r["ids"]) for r in done)
