@@ -1,17 +1,22 @@
 """Remove passages that occur more than once in a corpus.
 
-A window is a fixed number of consecutive words. Every task counts its windows in a count-min
-sketch; the merged sketch never underestimates a count, so windows it puts at one are certainly
-unique and are dropped at once. A second pass groups the others exactly. The sketch has a fixed
-size: in a corpus too large for it more unique windows reach the second pass, but none is lost.
+A window is a fixed number of consecutive words. Its anchor is the phrase of fewer words with the
+least hash in it, so equal windows have equal anchors, and neighbouring windows mostly share one.
+Every task counts its anchors in a count-min sketch; the merged sketch never underestimates a count,
+so windows whose anchor it puts at one are certainly unique and are dropped at once. A second pass
+compares the others exactly. They travel in runs that share an anchor, which takes little more than
+a hash per window: even where the corpus outgrows the sketch, whose size is fixed, or repeats
+throughout, the second pass moves less than twice the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,51 +24,84 @@ from pyspark.sql import functions as F
 from logweave.sources.tables import read_table
 
 WINDOW = 35
+# Words of an anchor.
+PHRASE = 10
 # Two rows of 2^28 counters, of which one bit each is broadcast: 64 MB in all.
 SKETCH_ROWS, ROW_BITS, SLICE_BITS = 2, 28, 22
 MULTIPLIER = 0x9E3779B97F4A7C15
 # Windows that one task of the second pass holds in memory.
 TASK_WINDOWS = 2_000_000
+# Windows of anchors found this often travel one by one, so that no task gets all of a common phrase.
+# In a crowded sketch, where anchors share counters, four times the average counter is added.
+FREQUENT = 1000
+# Texts whose windows are computed together.
+TEXTS = 64
 
 
-def window_hashes(words: list[bytes], window: int) -> np.ndarray:
-    """A 64-bit polynomial hash of each window of ``words``, by joining ever longer runs."""
-    n = len(words) - window + 1
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit polynomial hash of each run of ``length`` word hashes, by joining ever longer runs."""
+    n = len(words) - length + 1
     if n < 1:
         return np.zeros(0, np.uint64)
-    run = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    length, done, total = 1, 0, np.zeros(n, np.uint64)
-    while done < window:
-        if window & length:
-            total = total * np.uint64(pow(MULTIPLIER, length, 1 << 64)) + run[done:done + n]
-            done += length
-        if done < window:
-            run = run[:-length] * np.uint64(pow(MULTIPLIER, length, 1 << 64)) + run[length:]
-            length *= 2
+    run, size, done, total = words, 1, 0, np.zeros(n, np.uint64)
+    while done < length:
+        if length & size:
+            total = total * np.uint64(pow(MULTIPLIER, size, 1 << 64)) + run[done:done + n]
+            done += size
+        if done < length:
+            run = run[:-size] * np.uint64(pow(MULTIPLIER, size, 1 << 64)) + run[size:]
+            size *= 2
     total ^= total >> np.uint64(32)
     total *= np.uint64(0xD6E8FEB86659FD93)
     return total ^ total >> np.uint64(32)
 
 
+def least_places(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Of each ``span`` consecutive hashes, the place of the least; of equal ones, the first."""
+    places, done = np.arange(len(hashes)), 1
+    while done < span:
+        step = min(done, span - done)
+        left, right = places[:-step], places[step:]
+        places = np.where(hashes[right] < hashes[left], right, left)
+        done += step
+    return places
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before in any column; the first row does."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return changed
+
+
+def _windows(batch: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some texts at a time, by window: text's row, start in the text, hash, anchor's hash, anchor's place."""
+    phrase = min(PHRASE, window)
+    for begin in range(0, batch.num_rows, TEXTS):
+        texts = [text.as_py().encode().split() for text in batch.column("text").slice(begin, TEXTS)]
+        sizes = np.array([len(words) for words in texts])
+        words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64, sizes.sum())
+        rows = np.repeat(np.arange(len(texts)), sizes)
+        hashes, phrases = run_hashes(words, window), run_hashes(words, phrase)
+        within = np.flatnonzero(rows[:len(hashes)] == rows[len(words) - len(hashes):])
+        places = least_places(phrases, window - phrase + 1)[within]
+        rows = rows[within]
+        yield begin + rows, within - (np.cumsum(sizes) - sizes)[rows], hashes[within], phrases[places], places
+
+
 def _cells(hashes: np.ndarray, row: int) -> np.ndarray:
     """Each hash's counter in a row of the sketch."""
     return (hashes >> np.uint64(32 * row) & np.uint64((1 << ROW_BITS) - 1)).astype(np.uint32)
 
 
-def _batch_hashes(batch: pa.RecordBatch, window: int) -> list[np.ndarray]:
-    return [window_hashes(text.as_py().encode().split(), window) for text in batch.column("text")]
-
-
-def repeat_sketch(texts: DataFrame, window: int = WINDOW) -> list[np.ndarray]:
-    """By row of the merged sketch, a bit for each counter: whether it reached two."""
+def repeat_sketch(texts: DataFrame, window: int = WINDOW) -> list[tuple[np.ndarray, np.ndarray]]:
+    """By row of the merged sketch: a bit for each counter, whether it reached two, and the counters of frequent anchors."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = np.concatenate([np.zeros(0, np.uint64), *_batch_hashes(batch, window)])
+            anchors = np.concatenate([np.zeros(0, np.uint64), *(a[_changes(p)] for *_, a, p in _windows(batch, window))])
             names, parts = [], []
             for row in range(SKETCH_ROWS):
-                cells = np.sort(_cells(hashes, row))
-                # More than two of a kind say no more than two.
-                cells = cells[np.r_[np.ones(min(2, len(cells)), bool), cells[2:] != cells[:-2]]]
+                cells = np.sort(_cells(anchors, row))
                 edges = np.searchsorted(cells, np.arange(0, (1 << ROW_BITS) + 1, 1 << 16))
                 low = cells.astype("<u2")
                 for s in range(1 << ROW_BITS - SLICE_BITS):
@@ -81,26 +119,30 @@ def repeat_sketch(texts: DataFrame, window: int = WINDOW) -> list[np.ndarray]:
                 data = data.as_py()
                 sizes = np.frombuffer(data, "<u4", blocks)
                 cells = np.frombuffer(data, "<u2", offset=4 * blocks) + (np.repeat(np.arange(blocks), sizes) << 16)
-                counts = counters.setdefault(name, np.zeros(1 << SLICE_BITS, np.uint8))
-                twice = cells[1:][cells[1:] == cells[:-1]]
-                counts[twice] = 2
-                counts[cells] = np.minimum(counts[cells] + 1, 2)
+                counts = counters.setdefault(name, np.zeros(1 << SLICE_BITS, np.uint16))
+                head = np.flatnonzero(_changes(cells))
+                counts[cells[head]] = np.minimum(counts[cells[head]] + np.diff(np.r_[head, len(cells)]), 65535)
         bits = [np.packbits(c > 1).tobytes() for c in counters.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(counters), pa.int32()), pa.array(bits, pa.binary())], names=["slice", "bits"])
+        frequent = [np.flatnonzero(c >= FREQUENT + 4 * c.mean()).astype("<u4").tobytes() for c in counters.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(counters), pa.int32()), pa.array(bits, pa.binary()), pa.array(frequent, pa.binary())],
+                                         names=["slice", "bits", "frequent"])
 
     slices = SKETCH_ROWS << ROW_BITS - SLICE_BITS
     merged = (texts.select("text").mapInArrow(count, "slice int, cells binary").repartition(slices // 4, "slice")
-              .mapInArrow(merge, "slice int, bits binary"))
+              .mapInArrow(merge, "slice int, bits binary, frequent binary"))
     sketch = np.zeros((slices, 1 << SLICE_BITS - 3), np.uint8)
+    frequent = [[np.zeros(0, np.uint32)] for _ in range(SKETCH_ROWS)]
     for r in merged.toLocalIterator():
         sketch[r["slice"]] = np.frombuffer(r["bits"], np.uint8)
-    return list(sketch.reshape(SKETCH_ROWS, -1))
+        row, s = divmod(r["slice"], slices // SKETCH_ROWS)
+        frequent[row].append(np.frombuffer(r["frequent"], "<u4") + np.uint32(s << SLICE_BITS))
+    return list(zip(sketch.reshape(SKETCH_ROWS, -1), map(np.concatenate, frequent)))
 
 
-def _maybe_repeated(hashes: np.ndarray, sketch: list[np.ndarray]) -> np.ndarray:
-    """Whether the least of a window's counters is two or more."""
+def _maybe_repeated(hashes: np.ndarray, sketch: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Whether the least of an anchor's counters is two or more."""
     out = np.ones(len(hashes), bool)
-    for row, bits in enumerate(sketch):
+    for row, (bits, _) in enumerate(sketch):
         cells = _cells(hashes, row)
         out &= (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
     return out
@@ -111,55 +153,68 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``texts`` has (key long, text). Windows are told apart by 64-bit hashes.
     """
-    n_words = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sketch = texts.sparkSession.sparkContext.broadcast(repeat_sketch(texts, window))
-    schema = "hash long, key long, start int, n int"
+    found = "key long, start int, n int"
 
-    def table(hashes, keys, starts, ns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(keys), pa.array(starts.astype(np.int32)),
-                                           pa.array(ns.astype(np.int32))], names=["hash", "key", "start", "n"])
+    def table(keys, starts, ns, **more) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()), "start": pa.array(starts, pa.int32()), "n": pa.array(ns, pa.int32()), **more})
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Windows that may repeat (n = 0). Of those that repeat within the batch only one speaks for
-        all (n = -1), so no window brings more than a row per batch; their runs are final (n > 0)."""
+        """Runs of windows that may repeat, with their hashes (n = 0). Of windows that repeat within the
+        batch only one speaks for all (n = -1), so no window comes more than once per batch; where they
+        lie is final (n > 0, no hashes). ``meet`` brings equal windows together."""
         for batch in batches:
-            per_text = _batch_hashes(batch, window)
-            sizes = np.array([len(h) for h in per_text], np.int64)
-            hashes = np.concatenate([np.zeros(0, np.uint64), *per_text])
-            keys = np.repeat(batch.column("key").to_numpy(), sizes)
-            starts = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            held = np.flatnonzero(_maybe_repeated(hashes, sketch.value))
-            _, first, inverse, counts = np.unique(hashes[held], return_index=True, return_inverse=True, return_counts=True)
+            held = [[np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64, np.int64)]]
+            for columns in _windows(batch, window):
+                kept = _maybe_repeated(columns[3], sketch.value)
+                held.append([c[kept] for c in columns])
+            rows, starts, hashes, anchors, places = map(np.concatenate, zip(*held))
+            keys = batch.column("key").to_numpy()[rows]
+            _, first, inverse, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
             again = counts[inverse] > 1
-            once, speaks, known = held[~again], held[first[counts > 1]], held[again]
-            head = np.flatnonzero(np.r_[np.ones(min(1, len(known)), bool), (np.diff(known) != 1) | (starts[known[1:]] == 0)])
+
+            sent = np.sort(first)
+            frequent = np.logical_and.reduce([np.isin(_cells(anchors[sent], row), cells) for row, (_, cells) in enumerate(sketch.value)])
+            head = np.flatnonzero(_changes(rows[sent], places[sent], starts[sent] - np.arange(len(sent)), again[sent]) | frequent)
+            runs = sent[head]
+            yield table(keys[runs], starts[runs], -again[runs].astype(np.int32),
+                        meet=pa.array(np.where(frequent[head], hashes[runs], anchors[runs]).view(np.int64)),
+                        hashes=pa.ListArray.from_arrays(pa.array(np.r_[head, len(sent)], pa.int32()), pa.array(hashes[sent].view(np.int64))))
+
+            known = np.flatnonzero(again)
+            head = np.flatnonzero(_changes(rows[known], starts[known] - np.arange(len(known))))
             runs = known[head]
-            yield table(hashes[once], keys[once], starts[once], np.zeros(len(once)))
-            yield table(hashes[speaks], keys[speaks], starts[speaks], np.full(len(speaks), -1))
             # Final runs need no company: their own place spreads them over the tasks.
             spread = (keys[runs].view(np.uint64) + starts[runs].astype(np.uint64)) * np.uint64(MULTIPLIER)
-            yield table(spread, keys[runs], starts[runs], np.diff(np.r_[head, len(known)]))
+            yield table(keys[runs], starts[runs], np.diff(np.r_[head, len(known)]), meet=pa.array(spread.view(np.int64)),
+                        hashes=pa.array([[]] * len(runs), pa.list_(pa.int64())))
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep windows whose hash another row has too. A task sees all rows of its hashes."""
+        """Keep windows whose hash another one has too. A task sees all windows that may be equal."""
         parts = []
         for batch in batches:
-            final = batch.filter(pa.array(batch.column("n").to_numpy() > 0))
-            yield final
-            parts.append(batch.filter(pa.array(batch.column("n").to_numpy() <= 0)))
+            final = pa.array(batch.column("n").to_numpy() > 0)
+            yield batch.filter(final).select(["key", "start", "n"])
+            parts.append(batch.filter(pc.invert(final)))
         if parts:
-            rows = pa.Table.from_batches(parts)
-            hashes = rows.column("hash").to_numpy()
+            runs = pa.Table.from_batches(parts).combine_chunks()
+            sizes = runs.column("hashes").combine_chunks().value_lengths().to_numpy()
+            hashes = runs.column("hashes").combine_chunks().flatten().to_numpy()
             order = np.argsort(hashes, kind="stable")
-            same = hashes[order][1:] == hashes[order][:-1]
+            new = np.r_[_changes(hashes[order]), True]
             repeated = np.zeros(len(hashes), bool)
-            repeated[order] = np.r_[same, np.zeros(min(1, len(hashes)), bool)] | np.r_[np.zeros(min(1, len(hashes)), bool), same]
-            keep = order[repeated[order]]
-            keep = np.sort(keep[rows.column("n").to_numpy()[keep] == 0])
-            yield table(hashes[keep], rows.column("key").to_numpy()[keep], rows.column("start").to_numpy()[keep], np.ones(len(keep)))
-
-    tasks = max(8, n_words // 6 // TASK_WINDOWS)
-    return texts.mapInArrow(suspects, schema).repartition(tasks, "hash").mapInArrow(resolve, schema).drop("hash")
+            repeated[order] = ~(new[:-1] & new[1:])
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            keep = np.flatnonzero(repeated & (runs.column("n").to_numpy() == 0)[rows])
+            head = np.flatnonzero(_changes(rows[keep], keep - np.arange(len(keep))))
+            at = keep[head]
+            starts = runs.column("start").to_numpy()[rows[at]] + at - (np.cumsum(sizes) - sizes)[rows[at]]
+            yield table(runs.column("key").to_numpy()[rows[at]], starts, np.diff(np.r_[head, len(keep)]))
+
+    tasks = max(8, n_bytes // 6 // TASK_WINDOWS)
+    return (texts.mapInArrow(suspects, f"{found}, meet long, hashes array<long>").repartition(tasks, "meet")
+            .mapInArrow(resolve, found))
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

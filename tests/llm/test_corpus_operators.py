@@ -8,6 +8,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -224,6 +225,44 @@ def test_repeated_passages_match_brute_force(spark, docs):
     check_shape(repeated_passages.remove_repeated, docs)
 
 
+def check_passages(found, texts):
+    """Compare what is left of each text with a plain search for windows that occur twice."""
+    split = [t.split() for t in texts]
+    seen = Counter(tuple(w[i:i + 35]) for w in split for i in range(len(w) - 34))
+    rows = found.collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words = split[r["doc_id"]]
+        gone = {j for i in range(len(words) - 34) if seen[tuple(words[i:i + 35])] > 1 for j in range(i, i + 35)}
+        assert (r["n_removed"], r["kept"]) == (len(gone), " ".join(w for j, w in enumerate(words) if j not in gone))
+
+
+@pytest.mark.parametrize("frequent", [repeated_passages.FREQUENT, 3])
+def test_passages_around_common_phrases(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
+    phrase, passage = prose(30, 1), prose(45, 2)
+    texts = [f"{prose(20 + i, i + 10)} {phrase} {passage if i % 5 == 0 else ''} {prose(30, i % 9 + 900)}" for i in range(60)]
+    texts += ["same " * 90, "one two " * 40, "same " * 36 + phrase, passage, " ".join(passage.split()[:35]), " ".join(passage.split()[:34])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    check_passages(repeated_passages.remove_repeated(table), texts)
+
+
+def test_passages_of_a_corpus_that_repeats_throughout_take_little_disk(spark, tmp_path):
+    texts = [prose(400, i) for i in range(2000)] * 2
+    for part in range(2):  # Copies lie in different files, so no task sees both.
+        rows = list(enumerate(texts))[part * 2000:part * 2000 + 2000]
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / f"part={part}"))
+
+    def shuffled():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {f: f.stat().st_size for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    found = repeated_passages.remove_repeated(spark.read.parquet(str(tmp_path)))
+    assert found.agg(F.sum(F.col("n_words") - F.col("n_removed"))).first()[0] == 0
+    assert sum(size for f, size in shuffled().items() if f not in before) < 3 * sum(map(len, texts))
+
+
 def test_close_pairs_and_components_match_brute_force(spark, docs):
     rng = random.Random(3)
     bits = {0}
